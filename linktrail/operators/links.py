@@ -59,6 +59,17 @@ def is_self_link(display_url, prefix: str = SELF_LINK_PREFIX) -> Column:
     return d.startswith(prefix)
 
 
+def link_count() -> Column:
+    """Elements of a post's link array; 0 when the array or ``entities`` is NULL."""
+    return F.coalesce(F.size(F.col("entities.urls")), F.lit(0)).cast("int")
+
+
+def kept_link_count(prefix: str = SELF_LINK_PREFIX) -> Column:
+    """Elements of a post's array that ``extract_links`` keeps, without flattening."""
+    urls = F.coalesce(F.col("entities.urls"), F.array())
+    return F.size(F.filter(urls, lambda e: ~e["display_url"].startswith(prefix))).cast("long")
+
+
 def drop_self_links(elements: DataFrame, prefix: str = SELF_LINK_PREFIX) -> DataFrame:
     """Keep elements whose display text does not start with ``prefix``.
 

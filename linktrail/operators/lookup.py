@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linktrail.schemas import LOG_COLUMNS
+from linktrail.schemas import LOG, LOG_COLUMNS
+
+# The lookup has the six log columns, unique on url.
+LOOKUP_SCHEMA = LOG
 
 # Observation order: created_at, then the other fields as tie-breakers,
 # each ascending with NULLs last.

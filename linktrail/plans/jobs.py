@@ -655,14 +655,19 @@ EXPAND_URLS_SQL = chains_sql(
 )
 
 HOPS_TO_DESTINATION_SQL = f"""
-WITH c AS ({chains_sql("SELECT url, NULL::TIMESTAMPTZ AS created_at FROM http_responses")}),
-per AS (SELECT url, validated_url FROM c)
-SELECT h.url,
-  CASE WHEN d.validated_url IS NOT NULL THEN CAST(d.hops AS INTEGER) END AS hops,
-  d.validated_url AS destination
-FROM http_responses h LEFT JOIN (
-  SELECT c.validated_url, s.url, count(*) - 1 AS hops FROM c
-  JOIN (SELECT url FROM http_responses) s ON true
-  WHERE false GROUP BY ALL
-) d ON h.url = d.url
+WITH RECURSIVE r AS ({RESOLVED_RESPONSES_SQL}),
+walk(start, cur, depth, visited) AS (
+  SELECT url, url, 0, [url] FROM r
+  UNION ALL
+  SELECT w.start, r.location, w.depth + 1, list_append(w.visited, r.location)
+  FROM walk w JOIN r ON w.cur = r.url
+  WHERE r.status_code IN (301, 302, 303, 307, 308) AND r.location IS NOT NULL
+    AND NOT list_contains(w.visited, r.location) AND w.depth < {DEFAULT_MAX_HOPS}
+),
+ends AS (
+  SELECT w.start, w.cur, w.depth FROM walk w JOIN r ON w.cur = r.url
+  WHERE NOT (r.status_code IN (301, 302, 303, 307, 308) AND r.location IS NOT NULL)
+)
+SELECT h.url, CAST(e.depth AS INTEGER) AS hops, e.cur AS destination
+FROM http_responses h LEFT JOIN ends e ON h.url = e.start
 """
