@@ -82,7 +82,7 @@ def number_observations(log: DataFrame) -> DataFrame:
     start = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
     ranged = counted.withColumn("_start", F.coalesce(start, F.lit(0)) + 1)
     seq = F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)
-    return ranged.select(*LOG_COLUMNS, F.explode(seq).cast("int").alias("seqnum"))
+    return ranged.select(*LOG_COLUMNS, F.explode(seq.cast("array<int>")).alias("seqnum"))
 
 
 def merge_into_lookup(lookup: DataFrame, batch: DataFrame) -> DataFrame:

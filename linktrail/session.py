@@ -40,6 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.speculation", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
