@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,16 +100,19 @@ class LinkStore:
         """
         self.links()
         wanted = links.where(F.col("creation_date").isin(*days))
-        seen = set()
         if mode == "append":
             self._insert(wanted, "creation_date", overwrite=False)
             return
-        from pyspark.sql import Observation
-
-        obs = Observation(f"{self.name}-days")
+        # A fresh name per write: Spark keeps observed metrics by name.
+        obs = Observation(f"{self.name}-days-{uuid.uuid4().hex}")
         tracked = wanted.observe(obs, F.collect_set("creation_date").alias("days"))
         self._insert(tracked, "creation_date", overwrite=True)
-        seen = set(obs.get.get("days") or [])
+        try:
+            seen = set(obs.get.get("days") or [])
+        except Py4JJavaError:
+            # Adaptive execution drops the metrics of a plan it found empty at
+            # run time; ask the input again (one row per day of the range).
+            seen = {r[0] for r in wanted.select("creation_date").distinct().collect()}
         empty = self.spark.createDataFrame([], schemas.LINKS)
         for day in days:
             if day not in seen:
