@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linktrail.session import checkpoint_root
+
 # Links to the platform itself are recognised by this display prefix
 # (case-sensitive, as the display text is written by the platform).
 SELF_LINK_PREFIX = "twitter.com/"
@@ -120,6 +122,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "n", partiti
     position is the offset plus the row's index within its slice.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     ordered = ordered.checkpoint(eager=True)

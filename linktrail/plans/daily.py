@@ -5,7 +5,7 @@ One daily run is three writes, each a plan Catalyst optimises:
 1. the day's links replace (or are appended to) the day's partition;
 2. the day's never-expanded URLs are expanded and appended to the log as one
    batch;
-3. the lookup is rebuilt from the whole log and published as a new version.
+3. the batch is merged into the lookup, published as a new version.
 
 Only the run summary (day, pending count, batch label) reaches the driver.
 """
@@ -23,7 +23,7 @@ from linktrail import schemas
 from linktrail.functions.days import BACKDATED_SUFFIX
 from linktrail.operators.expand import DEFAULT_MAX_HOPS, expand_urls
 from linktrail.operators.links import extract_links
-from linktrail.operators.lookup import build_lookup, pending_urls
+from linktrail.operators.lookup import build_lookup, merge_into_lookup, pending_urls
 from linktrail.session import work_dir
 from linktrail.sources.store import LinkStore
 
@@ -123,10 +123,25 @@ def daily_run(
     store.ensure_tables()
     write_day_links(store, posts, day, mode)
     count, number = expand_day(store, day, transport, run_ts, work, max_hops)
-    store.publish_lookup(build_lookup(store.log()), number)
+    publish_after_batch(store, number)
     return RunSummary(day, count, label_for(day, run_ts, count))
 
 
+def publish_after_batch(store: LinkStore, number: int) -> None:
+    """Publish the lookup that covers log batch ``number``.
+
+    The current lookup covers every earlier batch (``recover`` saw to that),
+    so only the new batch's URLs are merged into it; the whole log is read
+    only when there is no lookup yet.
+    """
+    current = store.lookup()
+    if current is None:
+        lookup = build_lookup(store.log())
+    else:
+        lookup = merge_into_lookup(current, store.batch(number))
+    store.publish_lookup(lookup, number)
+
+
 def backfill_links(store: LinkStore, posts: DataFrame, first: str, last: str, write_mode: str | None = "replace") -> list[str]:
     """Build the link table for ``first`` to ``last`` in one partitioned write.
 
