@@ -22,6 +22,7 @@ from linktrail.functions.days import run_start
 from linktrail.operators import links as L
 from linktrail.operators import lookup as K
 from linktrail.operators.predict import dead_link_model, score_links
+from linktrail.operators.rank import top_k
 from linktrail.plans.history import replay_lookup
 from linktrail.plans.jobs import DEFAULT_DAY, STREAM_FIRST_DAY, STREAM_LAST_DAY, Inputs
 from linktrail.session import work_dir
@@ -118,8 +119,8 @@ def top_destinations_per_day(links: DataFrame, lookup: DataFrame, k: int = 10) -
         .groupBy("creation_date", "validated_url")
         .agg(F.sum("shares").cast("long").alias("shares"), F.count_distinct("user_id").alias("users"))
     )
-    w = Window.partitionBy("creation_date").orderBy(F.col("shares").desc(), F.col("validated_url").asc())
-    ranked = per_dest.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    order = [F.col("shares").desc(), F.col("validated_url").asc()]
+    ranked = top_k(per_dest, ["creation_date"], order, k, spread="validated_url")
     return ranked.select("creation_date", "rank", "validated_url", "shares", "users")
 
 
@@ -264,8 +265,8 @@ def top_posters_per_day(links: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("creation_date", "user_id")
         .agg(F.count(F.lit(1)).alias("shares"), F.count_distinct(F.when(usable(), F.col("url"))).alias("urls"))
     )
-    w = Window.partitionBy("creation_date").orderBy(F.col("shares").desc(), F.col("user_id").asc())
-    ranked = per_author.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    order = [F.col("shares").desc(), F.col("user_id").asc()]
+    ranked = top_k(per_author, ["creation_date"], order, k, spread="user_id")
     return ranked.select("creation_date", "rank", "user_id", "shares", "urls")
 
 
@@ -542,3 +543,86 @@ def predict_dead_links_job(spark: SparkSession, folder: str) -> DataFrame:
     model = dead_link_model(lookup)
     new = K.pending_urls(L.extract_links(inp.posts()), lookup)
     return score_links(new, model)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their
+# names, for the reports whose result plain SQL states. Tests compare the
+# reports above with them.
+
+LINK_ROWS_SQL = """
+SELECT p.id_str AS tweet_id, p."user".id_str AS user_id, e.expanded_url AS url, p.creation_date, p.lang
+FROM posts p, unnest(p.entities.urls) AS t(e)
+WHERE NOT starts_with(e.display_url, 'twitter.com/')
+"""
+
+USER_LINK_COUNTS_SQL = f"""
+WITH authors AS (
+  SELECT "user".id_str AS user_id, count(DISTINCT id_str) AS posts, count(DISTINCT creation_date) AS days
+  FROM posts WHERE "user".id_str IS NOT NULL GROUP BY 1
+), shared AS (
+  SELECT user_id, count(*) AS shares, count(DISTINCT url) FILTER (WHERE url <> '') AS urls
+  FROM ({LINK_ROWS_SQL}) WHERE user_id IS NOT NULL GROUP BY 1
+)
+SELECT a.user_id, a.posts, coalesce(s.shares, 0) AS shares, coalesce(s.urls, 0) AS urls, a.days
+FROM authors a LEFT JOIN shared s USING (user_id)
+"""
+
+BOT_SHARE_PER_DAY_SQL = """
+WITH r AS (SELECT creation_date, id_str, "user".id_str AS user_id FROM posts),
+per_author AS (
+  SELECT creation_date, user_id, count(DISTINCT id_str) AS posts FROM r WHERE user_id IS NOT NULL GROUP BY 1, 2
+), top AS (
+  SELECT creation_date, user_id, posts FROM (
+    SELECT *, row_number() OVER (PARTITION BY creation_date ORDER BY posts DESC, user_id) AS k FROM per_author
+  ) WHERE k = 1
+), totals AS (SELECT creation_date, count(DISTINCT id_str) AS total FROM r GROUP BY 1)
+SELECT t.creation_date, top.user_id, coalesce(top.posts, 0) AS posts, t.total,
+       coalesce(top.posts, 0) / t.total AS share
+FROM totals t LEFT JOIN top USING (creation_date)
+"""
+
+TOP_POSTERS_PER_DAY_SQL = f"""
+WITH per_author AS (
+  SELECT creation_date, user_id, count(*) AS shares, count(DISTINCT url) FILTER (WHERE url <> '') AS urls
+  FROM ({LINK_ROWS_SQL}) WHERE user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT creation_date, CAST(rank AS INTEGER) AS rank, user_id, shares, urls FROM (
+  SELECT *, row_number() OVER (PARTITION BY creation_date ORDER BY shares DESC, user_id) AS rank FROM per_author
+) WHERE rank <= 10
+"""
+
+SHARES_BY_LANGUAGE_SQL = f"""
+SELECT creation_date, lang, count(*) AS shares, count(DISTINCT tweet_id) AS posts,
+       count(DISTINCT url) FILTER (WHERE url <> '') AS urls
+FROM ({LINK_ROWS_SQL}) GROUP BY 1, 2
+"""
+
+DAILY_LINK_COUNTS_SQL = """
+WITH rows_per_day AS (SELECT creation_date, count(*) AS post_rows FROM posts GROUP BY 1),
+elements AS (
+  SELECT p.creation_date, e.display_url AS d, e.expanded_url AS u FROM posts p, unnest(p.entities.urls) AS t(e)
+), per_day AS (
+  SELECT creation_date, count(*) AS elements,
+         count(*) FILTER (WHERE starts_with(d, 'twitter.com/')) AS self_links,
+         count(*) FILTER (WHERE d IS NULL) AS no_display,
+         count(*) FILTER (WHERE NOT starts_with(d, 'twitter.com/') AND (u IS NULL OR u = '')) AS no_url,
+         count(DISTINCT u) FILTER (WHERE NOT starts_with(d, 'twitter.com/') AND u <> '') AS distinct_urls
+  FROM elements GROUP BY 1
+)
+SELECT r.creation_date, r.post_rows, coalesce(elements, 0) AS elements, coalesce(self_links, 0) AS self_links,
+       coalesce(no_display, 0) AS no_display,
+       coalesce(elements, 0) - coalesce(self_links, 0) - coalesce(no_display, 0) AS links,
+       coalesce(no_url, 0) AS no_url, coalesce(distinct_urls, 0) AS distinct_urls
+FROM rows_per_day r LEFT JOIN per_day USING (creation_date)
+"""
+
+DEDUPE_POSTS_RAW_SQL = """
+SELECT id_str, first_collected, last_collected, copies, creation_date, user_id FROM (
+  SELECT id_str, creation_date, "user".id_str AS user_id,
+         min(collected_at) OVER w AS first_collected, max(collected_at) OVER w AS last_collected,
+         count(*) OVER w AS copies,
+         row_number() OVER (PARTITION BY id_str ORDER BY collected_at, creation_date, "user".id_str) AS k
+  FROM posts_raw WINDOW w AS (PARTITION BY id_str)
+) WHERE k = 1
+"""

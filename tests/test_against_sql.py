@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from linktrail.plans import jobs
+from linktrail.plans import jobs, reports
 
 TABLES = ["posts", "posts_raw", "link_history", "http_responses", "expansion_log", "run_requests"]
 
@@ -22,6 +22,12 @@ WITH_SQL = [
     "export_link_table_csv", "export_log_csv", "compact_link_table", "rerun_duplicate_days",
 ]
 
+# Reports whose result the statement ``<NAME>_SQL`` of the reports module states.
+REPORTS_WITH_SQL = [
+    "user_link_counts", "bot_share_per_day", "top_posters_per_day", "shares_by_language",
+    "daily_link_counts", "dedupe_posts_raw",
+]
+
 
 def norm(v):
     if isinstance(v, float):
@@ -46,11 +52,14 @@ def duck(folder: str):
     return con
 
 
+CASES = [(jobs, n) for n in WITH_SQL] + [(reports, n) for n in REPORTS_WITH_SQL]
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_equals_sql(spark, data_dir, sample, name):
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_job_equals_sql(spark, data_dir, sample, module, name):
     folder = os.path.join(data_dir, sample)
-    df = getattr(jobs, f"{name}_job")(spark, folder)
-    res = duck(folder).execute(getattr(jobs, f"{name.upper()}_SQL"))
+    df = getattr(module, f"{name}_job")(spark, folder)
+    res = duck(folder).execute(getattr(module, f"{name.upper()}_SQL"))
     assert df.columns == [d[0] for d in res.description]
     assert sorted_rows(df.collect()) == sorted_rows(res.fetchall())
