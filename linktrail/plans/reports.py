@@ -24,7 +24,7 @@ from linktrail.operators import lookup as K
 from linktrail.operators.predict import dead_link_model, score_links
 from linktrail.operators.rank import top_k
 from linktrail.plans.history import replay_lookup
-from linktrail.plans.jobs import DEFAULT_DAY, STREAM_FIRST_DAY, STREAM_LAST_DAY, Inputs
+from linktrail.plans.jobs import DEFAULT_DAY, PENDING_URLS_SQL, STREAM_FIRST_DAY, STREAM_LAST_DAY, Inputs
 from linktrail.session import work_dir
 
 # Share of all links a host must carry to be reported as a top host, and the
@@ -626,3 +626,92 @@ SELECT id_str, first_collected, last_collected, copies, creation_date, user_id F
   FROM posts_raw WINDOW w AS (PARTITION BY id_str)
 ) WHERE k = 1
 """
+
+LINK_ROWS_WITH_TIMES_SQL = """
+SELECT p.id_str AS tweet_id, p."user".id_str AS user_id, e.expanded_url AS url, p.creation_date,
+       p.created_at, p.received_at
+FROM posts p, unnest(p.entities.urls) AS t(e)
+WHERE NOT starts_with(e.display_url, 'twitter.com/')
+"""
+
+# 00:00:00 UTC of the day after creation_date: when that day's default run starts.
+RUN_START_SQL = "(CAST(creation_date AS DATE) + INTERVAL 1 DAY)"
+
+LATE_POSTS_PER_DAY_SQL = f"""
+WITH per_post AS (
+  SELECT creation_date, id_str, min(received_at) AS arrival, min(created_at) AS created_at
+  FROM posts GROUP BY 1, 2
+), links AS (
+  SELECT creation_date, tweet_id AS id_str, count(*) AS n FROM ({LINK_ROWS_WITH_TIMES_SQL}) GROUP BY 1, 2
+), flagged AS (
+  SELECT pp.*, coalesce(l.n, 0) AS n, arrival >= {RUN_START_SQL} AS late
+  FROM per_post pp LEFT JOIN links l USING (creation_date, id_str)
+)
+SELECT creation_date, count(*) AS posts, count(*) FILTER (WHERE late) AS late,
+       coalesce(sum(n) FILTER (WHERE late), 0) AS late_links,
+       max(epoch_us(arrival) - epoch_us(created_at)) FILTER (WHERE late) / 3600000000.0 AS max_delay_hours
+FROM flagged GROUP BY 1
+"""
+
+MISSED_LATE_LINKS_SQL = f"""
+SELECT tweet_id, user_id, url, creation_date, received_at FROM ({LINK_ROWS_WITH_TIMES_SQL})
+WHERE received_at >= {RUN_START_SQL}
+"""
+
+SELF_LINK_SHARE_PER_DAY_SQL = """
+SELECT creation_date, elements, self_links, near_misses, self_links / elements AS share FROM (
+  SELECT p.creation_date, count(*) AS elements,
+         count(*) FILTER (WHERE starts_with(e.display_url, 'twitter.com/')) AS self_links,
+         count(*) FILTER (WHERE NOT starts_with(e.display_url, 'twitter.com/')
+                          AND contains(lower(e.display_url), 'twitter.com')) AS near_misses
+  FROM posts p, unnest(p.entities.urls) AS t(e) GROUP BY 1
+)
+"""
+
+FIRST_POSTED_URLS_PER_DAY_SQL = f"""
+WITH day_urls AS (SELECT DISTINCT creation_date, url FROM ({LINK_ROWS_SQL}) WHERE url <> ''),
+firsts AS (SELECT url, min(creation_date) AS first_day FROM day_urls GROUP BY 1),
+known AS (SELECT DISTINCT url FROM expansion_log WHERE url IS NOT NULL)
+SELECT d.creation_date, count(*) AS distinct_urls,
+       count(*) FILTER (WHERE d.creation_date = f.first_day) AS first_posted,
+       count(*) FILTER (WHERE d.creation_date = f.first_day AND k.url IS NULL) AS unseen
+FROM day_urls d JOIN firsts f USING (url) LEFT JOIN known k ON k.url = d.url
+GROUP BY 1
+"""
+
+URL_FIRST_SEEN_SQL = f"""
+WITH l AS (SELECT * FROM ({LINK_ROWS_WITH_TIMES_SQL}) WHERE url <> ''),
+totals AS (SELECT url, count(*) AS shares, count(DISTINCT creation_date) AS days FROM l GROUP BY 1),
+firsts AS (
+  SELECT url, tweet_id, user_id, created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY created_at, tweet_id, user_id NULLS FIRST) AS k FROM l
+  ) WHERE k = 1
+)
+SELECT f.url, f.tweet_id AS first_tweet_id, f.user_id AS first_user_id, f.created_at AS first_at, t.shares, t.days
+FROM firsts f JOIN totals t USING (url)
+"""
+
+# Lower-cased host of a URL: after '://', without 'user@' and ':port'; NULL without '://'.
+HOST_SQL = (
+    "CASE WHEN instr(url, '://') > 0 THEN lower(regexp_replace(regexp_replace("
+    "regexp_extract(url, '://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) END"
+)
+
+PENDING_PER_HOST_SQL = f"""
+SELECT host, count(*) AS pending, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT {HOST_SQL} AS host FROM ({PENDING_URLS_SQL}))
+GROUP BY 1
+"""
+
+URL_VARIANT_GROUPS_SQL = f"""
+WITH shares AS (SELECT url, count(*) AS shares FROM ({LINK_ROWS_SQL}) WHERE url <> '' GROUP BY 1),
+trimmed AS (SELECT shares, regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS u FROM shares),
+normal AS (
+  SELECT shares, CASE WHEN instr(u, '://') > 0 THEN regexp_replace(
+           lower(regexp_extract(u, '(?s)^(.*?://[^/?#]*)', 1)) || regexp_extract(u, '(?s)^.*?://[^/?#]*(.*)$', 1),
+           '/$', '')
+         ELSE u END AS normal_url
+  FROM trimmed
+)
+SELECT normal_url, count(*) AS variants, sum(shares) AS shares FROM normal GROUP BY 1 HAVING count(*) >= 2
+"""
