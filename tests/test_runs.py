@@ -121,3 +121,15 @@ def test_validate_run_days_rejects_malformed_days(spark):
     }
     first = validate_run_days(reqs).where("run_id = 1").first()["first_date"]
     assert first.isoformat() == "2026-03-04"
+
+
+def test_replayed_lookup_equals_daily_runs(spark):
+    from linktrail.plans.history import replay_lookup
+
+    posts, responses = posts_frame(spark, POSTS), responses_frame(spark, RESPONSES)
+    store = new_store(spark, "t-days")
+    run.run_days(store, posts, ResponseTable(responses), [D1, D2])
+    replayed = replay_lookup(
+        posts, log_frame(spark, OLD_LOG), ResponseTable(responses), D1, D2, work_dir(spark, "t-replay")
+    )
+    assert rows(replayed) == rows(store.lookup())
