@@ -671,3 +671,9 @@ ends AS (
 SELECT h.url, CAST(e.depth AS INTEGER) AS hops, e.cur AS destination
 FROM http_responses h LEFT JOIN ends e ON h.url = e.start
 """
+
+REDIRECT_CHAIN_LENGTHS_SQL = f"""
+WITH per_url AS (SELECT url, count(*) AS shares FROM ({LINKS_OF_ALL_DAYS_SQL}) WHERE url <> '' GROUP BY 1),
+hops AS ({HOPS_TO_DESTINATION_SQL})
+SELECT h.hops, count(*) AS urls, sum(p.shares) AS shares FROM per_url p LEFT JOIN hops h ON h.url = p.url GROUP BY 1
+"""

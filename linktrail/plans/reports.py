@@ -24,7 +24,16 @@ from linktrail.operators import lookup as K
 from linktrail.operators.predict import dead_link_model, score_links
 from linktrail.operators.rank import top_k
 from linktrail.plans.history import replay_lookup
-from linktrail.plans.jobs import DEFAULT_DAY, PENDING_URLS_SQL, STREAM_FIRST_DAY, STREAM_LAST_DAY, Inputs
+from linktrail.plans.jobs import (
+    DEFAULT_DAY,
+    HOPS_TO_DESTINATION_SQL,
+    OBSERVATION_ORDER_SQL,
+    PENDING_URLS_SQL,
+    STREAM_FIRST_DAY,
+    STREAM_LAST_DAY,
+    Inputs,
+    chains_sql,
+)
 from linktrail.session import work_dir
 
 # Share of all links a host must carry to be reported as a top host, and the
@@ -715,3 +724,105 @@ normal AS (
 )
 SELECT normal_url, count(*) AS variants, sum(shares) AS shares FROM normal GROUP BY 1 HAVING count(*) >= 2
 """
+
+# The lookup after daily runs of every day of the stream: the first observation
+# per url of the stored log plus the chains of every url first posted in the
+# stream and unknown to the log, stamped with the run start of its first day.
+REPLAYED_STARTS_SQL = f"""
+SELECT url, CAST(CAST(min(creation_date) AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS created_at
+FROM ({LINK_ROWS_SQL})
+WHERE url <> '' AND url NOT IN (SELECT url FROM expansion_log WHERE url IS NOT NULL)
+GROUP BY url
+"""
+
+REPLAYED_LOOKUP_SQL = f"""
+SELECT url, validated_url, status_code, content_type, content_length, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY {OBSERVATION_ORDER_SQL}) AS k FROM (
+    SELECT url, validated_url, status_code, content_type, content_length, created_at FROM expansion_log
+    UNION ALL
+    SELECT * FROM ({chains_sql(REPLAYED_STARTS_SQL)})
+  )
+) WHERE k = 1 AND url IS NOT NULL
+"""
+
+USABLE_LINKS_SQL = f"SELECT * FROM ({LINK_ROWS_SQL}) WHERE url <> ''"
+
+SHARES_PER_DESTINATION_SQL = f"""
+WITH lookup AS ({REPLAYED_LOOKUP_SQL})
+SELECT k.validated_url, count(*) AS shares, count(DISTINCT l.tweet_id) AS posts,
+       count(DISTINCT l.user_id) AS users, count(DISTINCT l.url) AS urls
+FROM ({USABLE_LINKS_SQL}) l JOIN lookup k ON l.url = k.url
+WHERE k.validated_url IS NOT NULL
+GROUP BY 1
+"""
+
+DESTINATION_HOSTS_PER_DAY_SQL = f"""
+WITH lookup AS ({REPLAYED_LOOKUP_SQL}),
+dest AS (
+  SELECT l.creation_date, l.user_id, k.validated_url AS url
+  FROM ({USABLE_LINKS_SQL}) l JOIN lookup k ON l.url = k.url WHERE k.validated_url IS NOT NULL
+)
+SELECT creation_date, {HOST_SQL} AS host, count(*) AS shares, count(DISTINCT user_id) AS users
+FROM dest GROUP BY 1, 2
+"""
+
+TOP_DESTINATIONS_PER_DAY_SQL = f"""
+WITH lookup AS ({REPLAYED_LOOKUP_SQL}),
+per_dest AS (
+  SELECT l.creation_date, k.validated_url, count(*) AS shares, count(DISTINCT l.user_id) AS users
+  FROM ({USABLE_LINKS_SQL}) l JOIN lookup k ON l.url = k.url WHERE k.validated_url IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT creation_date, CAST(rank AS INTEGER) AS rank, validated_url, shares, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY creation_date ORDER BY shares DESC, validated_url) AS rank FROM per_dest
+) WHERE rank <= 10
+"""
+
+JUDGED_LINKS_SQL = f"""
+WITH lookup AS ({REPLAYED_LOOKUP_SQL})
+SELECT l.creation_date, l.url, k.validated_url, d.status_code AS final_status
+FROM ({USABLE_LINKS_SQL}) l
+LEFT JOIN lookup k ON l.url = k.url
+LEFT JOIN lookup d ON d.url = k.validated_url
+"""
+
+DEAD_LINK_REPORT_SQL = f"""
+SELECT creation_date, links, dead, dead / links AS dead_share FROM (
+  SELECT creation_date, count(*) AS links,
+         count(*) FILTER (WHERE validated_url IS NULL OR final_status IS NULL OR final_status >= 400) AS dead
+  FROM ({JUDGED_LINKS_SQL}) GROUP BY 1
+)
+"""
+
+STATUS_CODE_MIX_SQL = f"""
+SELECT creation_date, final_status, count(*) AS links FROM ({JUDGED_LINKS_SQL}) GROUP BY 1, 2
+"""
+
+CONTENT_TYPE_MIX_SQL = f"""
+WITH lookup AS ({REPLAYED_LOOKUP_SQL}),
+dest AS (
+  SELECT k.validated_url FROM ({USABLE_LINKS_SQL}) l JOIN lookup k ON l.url = k.url
+  WHERE k.validated_url IS NOT NULL
+),
+typed AS (
+  SELECT d.validated_url,
+         coalesce(nullif(lower(trim(split_part(t.content_type, ';', 1))), ''), 'unknown') AS media_type
+  FROM dest d LEFT JOIN lookup t ON t.url = d.validated_url
+)
+SELECT media_type, count(DISTINCT validated_url) AS destinations, count(*) AS shares FROM typed GROUP BY 1
+"""
+
+SHORTENER_HOST_STATS_SQL = f"""
+WITH lookup AS ({REPLAYED_LOOKUP_SQL}),
+per_url AS (SELECT url, count(*) AS shares FROM ({USABLE_LINKS_SQL}) GROUP BY 1),
+flagged AS (
+  SELECT p.url, p.shares,
+         coalesce(h.status_code IN (301, 302, 303, 307, 308) AND h.location <> '', false) AS redirecting,
+         coalesce(k.validated_url IS NULL AND k.url IS NOT NULL, false) AS unresolved
+  FROM per_url p LEFT JOIN http_responses h ON h.url = p.url LEFT JOIN lookup k ON k.url = p.url
+)
+SELECT {HOST_SQL} AS host, count(*) AS urls, sum(shares) AS shares,
+       count(*) FILTER (WHERE redirecting) / count(*) AS redirecting,
+       count(*) FILTER (WHERE unresolved) / count(*) AS unresolved
+FROM flagged GROUP BY 1
+"""

@@ -17,7 +17,7 @@ TABLES = ["posts", "posts_raw", "link_history", "http_responses", "expansion_log
 WITH_SQL = [
     "extract_links", "unnest_links", "sort_links", "pending_urls", "count_pending_urls",
     "pending_from_stored_links", "number_observations", "build_lookup", "log_duplicate_rows",
-    "lookup_drift", "probe_urls", "expand_urls", "hops_to_destination", "validate_run_days",
+    "lookup_drift", "probe_urls", "expand_urls", "hops_to_destination", "redirect_chain_lengths", "validate_run_days",
     "default_day", "label_batch", "backfill_links", "register_link_partitions",
     "export_link_table_csv", "export_log_csv", "compact_link_table", "rerun_duplicate_days",
 ]
@@ -27,7 +27,8 @@ REPORTS_WITH_SQL = [
     "user_link_counts", "bot_share_per_day", "top_posters_per_day", "shares_by_language",
     "daily_link_counts", "dedupe_posts_raw", "late_posts_per_day", "missed_late_links",
     "self_link_share_per_day", "first_posted_urls_per_day", "url_first_seen", "pending_per_host",
-    "url_variant_groups",
+    "url_variant_groups", "shares_per_destination", "destination_hosts_per_day", "top_destinations_per_day",
+    "dead_link_report", "status_code_mix", "content_type_mix", "shortener_host_stats",
 ]
 
 
