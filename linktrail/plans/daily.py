@@ -5,7 +5,8 @@ One daily run is three writes, each a plan Catalyst optimises:
 1. the day's links replace (or are appended to) the day's partition;
 2. the day's never-expanded URLs are expanded and appended to the log as one
    batch;
-3. the batch is merged into the lookup, published as a new version.
+3. the lookup is rebuilt from the whole log (or the batch merged into it)
+   and published as a new version.
 
 Only the run summary (day, pending count, batch label) reaches the driver.
 """
@@ -29,6 +30,7 @@ from linktrail.sources.store import LinkStore
 
 _DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 WRITE_MODES = ("replace", "append")
+REFRESH_MODES = ("rebuild", "merge")
 
 
 @dataclass(frozen=True)
@@ -110,11 +112,19 @@ def daily_run(
     day: str | None = None,
     max_hops: int = DEFAULT_MAX_HOPS,
     write_mode: str | None = "replace",
+    refresh: str = "rebuild",
 ) -> RunSummary:
-    """Advance the link table, log and lookup by one day."""
+    """Advance the link table, log and lookup by one day.
+
+    ``refresh`` says how the lookup follows the new log batch: ``rebuild``
+    recomputes it from the whole log; ``merge`` upserts only the batch into
+    the published lookup, which gives the same rows and reads far less.
+    """
     mode = write_mode or "replace"
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {write_mode!r}")
+    if refresh not in REFRESH_MODES:
+        raise ValueError(f"unknown lookup refresh {refresh!r}")
     day = day if day is not None else yesterday_of(run_ts)
     check_day(day)
     spark = store.spark
@@ -123,19 +133,21 @@ def daily_run(
     store.ensure_tables()
     write_day_links(store, posts, day, mode)
     count, number = expand_day(store, day, transport, run_ts, work, max_hops)
-    publish_after_batch(store, number)
+    publish_after_batch(store, number, refresh)
     return RunSummary(day, count, label_for(day, run_ts, count))
 
 
-def publish_after_batch(store: LinkStore, number: int) -> None:
+def publish_after_batch(store: LinkStore, number: int, refresh: str = "rebuild") -> None:
     """Publish the lookup that covers log batch ``number``.
 
-    The current lookup covers every earlier batch (``recover`` saw to that),
-    so only the new batch's URLs are merged into it; the whole log is read
-    only when there is no lookup yet.
+    With ``merge`` the current lookup, which covers every earlier batch
+    (``recover`` saw to that), takes in only the new batch's URLs; the whole
+    log is read only when there is no lookup yet.
     """
+    if refresh not in REFRESH_MODES:
+        raise ValueError(f"unknown lookup refresh {refresh!r}")
     current = store.lookup()
-    if current is None:
+    if current is None or refresh == "rebuild":
         lookup = build_lookup(store.log())
     else:
         lookup = merge_into_lookup(current, store.batch(number))
@@ -158,13 +170,18 @@ def backfill_links(store: LinkStore, posts: DataFrame, first: str, last: str, wr
 
 
 def run_days(
-    store: LinkStore, posts: DataFrame, transport, days: list[str], max_hops: int = DEFAULT_MAX_HOPS
+    store: LinkStore,
+    posts: DataFrame,
+    transport,
+    days: list[str],
+    max_hops: int = DEFAULT_MAX_HOPS,
+    refresh: str = "rebuild",
 ) -> list[RunSummary]:
     """Run the daily job for each day in order, each at the next midnight."""
     out = []
     for d in days:
         run_ts = datetime.combine(check_day(d) + timedelta(days=1), datetime.min.time(), timezone.utc)
-        out.append(daily_run(store, posts, transport, run_ts, d, max_hops))
+        out.append(daily_run(store, posts, transport, run_ts, d, max_hops, refresh=refresh))
     return out
 
 

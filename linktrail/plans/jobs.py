@@ -677,3 +677,53 @@ WITH per_url AS (SELECT url, count(*) AS shares FROM ({LINKS_OF_ALL_DAYS_SQL}) W
 hops AS ({HOPS_TO_DESTINATION_SQL})
 SELECT h.hops, count(*) AS urls, sum(p.shares) AS shares FROM per_url p LEFT JOIN hops h ON h.url = p.url GROUP BY 1
 """
+
+LOOKUP_COLUMNS_SQL = "url, validated_url, status_code, content_type, content_length, created_at"
+
+
+def first_observations_sql(log_sql: str) -> str:
+    """The lookup of a log given as SQL: each url's earliest row, NULL urls left out."""
+    return f"""
+SELECT {LOOKUP_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY {OBSERVATION_ORDER_SQL}) AS k FROM ({log_sql})
+) WHERE k = 1 AND url IS NOT NULL
+"""
+
+
+# Log after one daily run of 2026-03-02: the stored log plus that day's batch.
+DAILY_RUN_SQL = first_observations_sql(
+    f"SELECT {LOOKUP_COLUMNS_SQL} FROM expansion_log UNION ALL SELECT * FROM ({EXPAND_URLS_SQL})"
+)
+
+MERGE_BATCH_INTO_LOOKUP_SQL = DAILY_RUN_SQL
+
+FIRST_RUN_SQL = chains_sql(
+    "SELECT DISTINCT url, TIMESTAMPTZ '2026-03-03 00:00:00+00' AS created_at "
+    f"FROM ({EXTRACT_LINKS_SQL}) WHERE url <> ''"
+)
+
+# Every url first posted in the stream and unknown to the stored log, stamped
+# with the run start of the day it was first posted.
+REPLAYED_STARTS_SQL = f"""
+SELECT url, CAST(CAST(min(creation_date) AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS created_at
+FROM ({LINKS_OF_ALL_DAYS_SQL})
+WHERE url <> '' AND url NOT IN (SELECT url FROM expansion_log WHERE url IS NOT NULL)
+GROUP BY url
+"""
+
+RUN_ALL_DAYS_SQL = first_observations_sql(
+    f"SELECT {LOOKUP_COLUMNS_SQL} FROM expansion_log UNION ALL SELECT * FROM ({chains_sql(REPLAYED_STARTS_SQL)})"
+)
+
+RESUME_AFTER_CRASH_SQL = f"""
+SELECT DISTINCT url FROM ({LINKS_OF_ALL_DAYS_SQL})
+WHERE creation_date = '2026-03-03' AND url <> ''
+  AND url NOT IN (SELECT url FROM expansion_log WHERE url IS NOT NULL)
+  AND url NOT IN (SELECT url FROM ({EXPAND_URLS_SQL}))
+"""
+
+RERUN_DAY_SQL = f"""
+SELECT tweet_id, user_id, url, creation_date,
+       row_number() OVER (ORDER BY tweet_id ASC NULLS LAST, user_id ASC NULLS LAST, url ASC NULLS LAST) AS n
+FROM ({LINKS_OF_ALL_DAYS_SQL}) WHERE creation_date = '2026-03-04'
+"""

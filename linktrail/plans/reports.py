@@ -26,13 +26,11 @@ from linktrail.operators.rank import top_k
 from linktrail.plans.history import replay_lookup
 from linktrail.plans.jobs import (
     DEFAULT_DAY,
-    HOPS_TO_DESTINATION_SQL,
-    OBSERVATION_ORDER_SQL,
     PENDING_URLS_SQL,
+    RUN_ALL_DAYS_SQL,
     STREAM_FIRST_DAY,
     STREAM_LAST_DAY,
     Inputs,
-    chains_sql,
 )
 from linktrail.session import work_dir
 
@@ -725,25 +723,8 @@ normal AS (
 SELECT normal_url, count(*) AS variants, sum(shares) AS shares FROM normal GROUP BY 1 HAVING count(*) >= 2
 """
 
-# The lookup after daily runs of every day of the stream: the first observation
-# per url of the stored log plus the chains of every url first posted in the
-# stream and unknown to the log, stamped with the run start of its first day.
-REPLAYED_STARTS_SQL = f"""
-SELECT url, CAST(CAST(min(creation_date) AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS created_at
-FROM ({LINK_ROWS_SQL})
-WHERE url <> '' AND url NOT IN (SELECT url FROM expansion_log WHERE url IS NOT NULL)
-GROUP BY url
-"""
-
-REPLAYED_LOOKUP_SQL = f"""
-SELECT url, validated_url, status_code, content_type, content_length, created_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY url ORDER BY {OBSERVATION_ORDER_SQL}) AS k FROM (
-    SELECT url, validated_url, status_code, content_type, content_length, created_at FROM expansion_log
-    UNION ALL
-    SELECT * FROM ({chains_sql(REPLAYED_STARTS_SQL)})
-  )
-) WHERE k = 1 AND url IS NOT NULL
-"""
+# The lookup after daily runs of every day of the stream.
+REPLAYED_LOOKUP_SQL = RUN_ALL_DAYS_SQL
 
 USABLE_LINKS_SQL = f"SELECT * FROM ({LINK_ROWS_SQL}) WHERE url <> ''"
 

@@ -4,8 +4,9 @@ The lookup is the only state. It starts as the lookup of an existing log.
 Per micro-batch the batch's distinct usable URLs that the lookup does not
 know are expanded (the same distributed redirect walk as the daily job,
 stamped with the batch's processing time), appended to the log as the
-batch's own log batch, and merged into a new lookup version, which is
-published once committed.
+batch's own log batch, and the lookup is rebuilt from the log (or, with
+``refresh="merge"``, the batch is upserted into it, which gives the same rows
+and reads only the batch) and published once committed.
 
 Micro-batch ``n`` writes log batch ``n + 1`` (batch 0 is the starting log),
 so a replay after a failure finds its log batch already written and does not
@@ -21,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linktrail.operators.expand import DEFAULT_MAX_HOPS, expand_urls
 from linktrail.operators.links import extract_links
-from linktrail.operators.lookup import build_lookup, merge_into_lookup, pending_urls
+from linktrail.operators.lookup import pending_urls
+from linktrail.plans.daily import REFRESH_MODES, publish_after_batch
 from linktrail.session import work_dir
 from linktrail.sources import fs
 from linktrail.sources.store import LinkStore
@@ -30,10 +32,13 @@ from linktrail.sources.store import LinkStore
 class LookupStream:
     """Advance a store's log and lookup from micro-batches of posts."""
 
-    def __init__(self, store: LinkStore, transport, max_hops: int = DEFAULT_MAX_HOPS):
+    def __init__(self, store: LinkStore, transport, max_hops: int = DEFAULT_MAX_HOPS, refresh: str = "rebuild"):
+        if refresh not in REFRESH_MODES:
+            raise ValueError(f"unknown lookup refresh {refresh!r}")
         self.store = store
         self.transport = transport
         self.max_hops = max_hops
+        self.refresh = refresh
 
     def _log_batch_done(self, number: int) -> bool:
         return fs.exists(self.store.spark, f"{self.store.log_path}/batch={number:06d}/_SUCCESS")
@@ -52,17 +57,19 @@ class LookupStream:
             store.append_log(expanded, number)
         version = store.lookup_version()
         if version is None or version < number:
-            current = store.lookup()
-            added = store.batch(number)
-            lookup = build_lookup(added) if current is None else merge_into_lookup(current, added)
-            store.publish_lookup(lookup, number)
+            publish_after_batch(store, number, self.refresh)
 
 
 def start_lookup_stream(
-    posts: DataFrame, store: LinkStore, transport, checkpoint: str, max_hops: int = DEFAULT_MAX_HOPS
+    posts: DataFrame,
+    store: LinkStore,
+    transport,
+    checkpoint: str,
+    max_hops: int = DEFAULT_MAX_HOPS,
+    refresh: str = "rebuild",
 ) -> StreamingQuery:
     """Start the expansion stream over ``store``; returns the query."""
-    stream = LookupStream(store, transport, max_hops)
+    stream = LookupStream(store, transport, max_hops, refresh)
     return (
         posts.writeStream.foreachBatch(stream.handle)
         .option("checkpointLocation", checkpoint)

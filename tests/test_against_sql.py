@@ -20,6 +20,7 @@ WITH_SQL = [
     "lookup_drift", "probe_urls", "expand_urls", "hops_to_destination", "redirect_chain_lengths", "validate_run_days",
     "default_day", "label_batch", "backfill_links", "register_link_partitions",
     "export_link_table_csv", "export_log_csv", "compact_link_table", "rerun_duplicate_days",
+    "daily_run", "first_run", "merge_batch_into_lookup", "resume_after_crash", "rerun_day",
 ]
 
 # Reports whose result the statement ``<NAME>_SQL`` of the reports module states.

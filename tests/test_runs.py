@@ -133,3 +133,11 @@ def test_replayed_lookup_equals_daily_runs(spark):
         posts, log_frame(spark, OLD_LOG), ResponseTable(responses), D1, D2, work_dir(spark, "t-replay")
     )
     assert rows(replayed) == rows(store.lookup())
+
+
+def test_merged_lookup_equals_rebuilt_lookup(spark):
+    posts, transport = posts_frame(spark, POSTS), ResponseTable(responses_frame(spark, RESPONSES))
+    rebuilt, merged = new_store(spark, "t-rebuild"), new_store(spark, "t-merge")
+    run.run_days(rebuilt, posts, transport, [D1, D2], refresh="rebuild")
+    run.run_days(merged, posts, transport, [D1, D2], refresh="merge")
+    assert rows(merged.lookup()) == rows(rebuilt.lookup())
