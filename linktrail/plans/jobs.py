@@ -727,3 +727,20 @@ SELECT tweet_id, user_id, url, creation_date,
        row_number() OVER (ORDER BY tweet_id ASC NULLS LAST, user_id ASC NULLS LAST, url ASC NULLS LAST) AS n
 FROM ({LINKS_OF_ALL_DAYS_SQL}) WHERE creation_date = '2026-03-04'
 """
+
+# Connected components by reachability: the graph's components are small
+# (a short link, its hops and its destination), so listing reachable pairs
+# states the result directly.
+REDIRECT_COMPONENTS_SQL = f"""
+WITH RECURSIVE r AS ({RESOLVED_RESPONSES_SQL}),
+e AS (SELECT url AS src, location AS dst FROM r WHERE status_code IN (301, 302, 303, 307, 308) AND location IS NOT NULL),
+und AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+nodes AS (SELECT url AS node FROM http_responses UNION SELECT dst FROM e),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT x.node, und.dst FROM reach x JOIN und ON x.other = und.src
+),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

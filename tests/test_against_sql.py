@@ -17,7 +17,8 @@ TABLES = ["posts", "posts_raw", "link_history", "http_responses", "expansion_log
 WITH_SQL = [
     "extract_links", "unnest_links", "sort_links", "pending_urls", "count_pending_urls",
     "pending_from_stored_links", "number_observations", "build_lookup", "log_duplicate_rows",
-    "lookup_drift", "probe_urls", "expand_urls", "hops_to_destination", "redirect_chain_lengths", "validate_run_days",
+    "lookup_drift", "probe_urls", "expand_urls", "hops_to_destination", "redirect_chain_lengths",
+    "redirect_components", "validate_run_days",
     "default_day", "label_batch", "backfill_links", "register_link_partitions",
     "export_link_table_csv", "export_log_csv", "compact_link_table", "rerun_duplicate_days",
     "daily_run", "first_run", "merge_batch_into_lookup", "resume_after_crash", "rerun_day",
