@@ -807,3 +807,18 @@ SELECT {HOST_SQL} AS host, count(*) AS urls, sum(shares) AS shares,
        count(*) FILTER (WHERE unresolved) / count(*) AS unresolved
 FROM flagged GROUP BY 1
 """
+
+# Deliveries that tie on the earliest received_at are told apart by day, author
+# and link count, ascending with NULLs first, as the report keeps them.
+DEDUPE_POSTS_SQL = """
+SELECT id_str, received_at, deliveries, creation_date, user_id, links FROM (
+  SELECT id_str, received_at, creation_date, "user".id_str AS user_id,
+         CAST(coalesce(len(entities.urls), 0) AS INTEGER) AS links,
+         count(*) OVER (PARTITION BY id_str) AS deliveries,
+         row_number() OVER (
+           PARTITION BY id_str
+           ORDER BY received_at, creation_date, "user".id_str NULLS FIRST, coalesce(len(entities.urls), 0)
+         ) AS k
+  FROM posts
+) WHERE k = 1
+"""
