@@ -5,7 +5,7 @@ The folder holds ``<name>.parquet`` tables: ``posts``, ``posts_raw``,
 (the log of earlier runs), ``http_responses`` (recorded answers of the web,
 used as the transport) and ``run_requests``. Jobs that advance state start a
 new store under the session's checkpoint folder, seeded from the stored link
-table and log, and return what the contract of the job describes.
+table and log, and return the table that the job produces.
 """
 
 from __future__ import annotations
@@ -358,11 +358,8 @@ def register_link_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_link_table_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    path = f"{work_dir(spark, 'links-csv')}/tweet_user_url"
-    # Two appends, so that a day holds several files, each with its header.
-    history = inp.link_history().withColumn("_part", F.pmod(F.xxhash64(*schemas.LINK_COLUMNS), F.lit(2)))
-    for part in range(2):
-        csv_layout.write_links_csv(history.where(F.col("_part") == part).drop("_part"), path)
+    path = f"{work_dir(spark, 'links-csv')}/links"
+    csv_layout.write_links_csv(inp.link_history(), path)
     return csv_layout.read_links_csv(spark, path)
 
 

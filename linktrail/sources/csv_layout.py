@@ -28,10 +28,14 @@ _TEXT = {
 
 
 def write_links_csv(links: DataFrame, path: str, mode: str = "append") -> None:
-    """Write link rows under ``creation_date=<day>`` folders, one header per file."""
+    """Write link rows under ``creation_date=<day>`` folders, one header per file.
+
+    Rows are range-partitioned on day and post id, so a busy day is spread
+    over several tasks and files instead of landing in one.
+    """
     (
         links.select(*schemas.LINK_COLUMNS)
-        .repartition("creation_date")
+        .repartitionByRange("creation_date", "tweet_id")
         .sortWithinPartitions("creation_date", "tweet_id", "user_id", "url")
         .write.mode(mode)
         .options(**_TEXT)
