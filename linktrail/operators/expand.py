@@ -7,9 +7,9 @@ open, after at most ``max_hops + 1`` rounds. Each open chain carries the hops
 it visited (at most ``max_hops + 1`` of them) to detect loops and to emit one
 log record per hop when the chain ends.
 
-``hops_to_destination`` resolves every recorded address at once by pointer
-doubling: each round joins the table with itself and doubles the distance a
-pointer covers, so ten hops need four rounds.
+``hops_to_destination`` and ``chain_paths`` resolve every recorded address at
+once by pointer doubling: each round joins the table with itself and doubles
+the distance a pointer covers, so ten hops need four rounds.
 """
 
 from __future__ import annotations
@@ -162,30 +162,35 @@ def chain_records(rounds: DataFrame) -> DataFrame:
     return per_hop.unionByName(failed).select(*schemas.LOG_COLUMNS)
 
 
-def hops_to_destination(responses: DataFrame, work_path: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
-    """Redirects from every recorded address to its chain's end.
+def _double_pointers(responses: DataFrame, work_path: str, max_hops: int, carry_path: bool) -> DataFrame:
+    """``url, state, ptr, steps`` (and ``seg``) once no pointer is still open.
 
-    ``hops`` and ``destination`` are NULL when the chain loops, needs more
-    than ``max_hops`` redirects or reaches an address with no answer.
+    ``seg`` lists the addresses from ``url`` up to ``ptr``, excluded; it is
+    kept only while the chain can still end, so it never holds more than
+    ``max_hops`` entries.
     """
     spark = responses.sparkSession
     resolved = absolute_responses(responses)
     redirects = U.is_redirect("status_code", "location")
-    state = resolved.select(
+    cols = [
         "url",
         F.when(redirects, F.lit(OPEN)).otherwise(F.lit(DONE)).alias("state"),
         F.when(redirects, F.col("location")).otherwise(F.col("url")).alias("ptr"),
         F.when(redirects, F.lit(1)).otherwise(F.lit(0)).alias("steps"),
-    )
+    ]
     schema = "url string, state string, ptr string, steps int"
+    if carry_path:
+        cols.append(F.when(redirects, F.array("url")).otherwise(F.array().cast("array<string>")).alias("seg"))
+        schema += ", seg array<string>"
     path = f"{work_path}/state=0"
-    state.write.mode("overwrite").parquet(path)
+    resolved.select(*cols).write.mode("overwrite").parquet(path)
     r = 0
     while True:
         cur = spark.read.schema(schema).parquet(path)
         walking = cur.where(F.col("state") == OPEN)
         target = cur.select(
-            F.col("url").alias("_t"), F.col("state").alias("_ts"), F.col("ptr").alias("_tp"), F.col("steps").alias("_tn")
+            F.col("url").alias("_t"), F.col("state").alias("_ts"), F.col("ptr").alias("_tp"), F.col("steps").alias("_tn"),
+            *([F.col("seg").alias("_tseg")] if carry_path else []),
         )
         jumped = walking.join(target, walking["ptr"] == target["_t"], "left")
         steps = F.col("steps") + F.col("_tn")
@@ -194,19 +199,45 @@ def hops_to_destination(responses: DataFrame, work_path: str, max_hops: int = DE
             .when(steps > max_hops, F.lit(FAILED))
             .otherwise(F.col("_ts"))
         )
-        moved = jumped.select("url", nstate.alias("state"), F.col("_tp").alias("ptr"), steps.alias("steps"))
+        moved_cols = ["url", nstate.alias("state"), F.col("_tp").alias("ptr"), steps.alias("steps")]
+        if carry_path:
+            moved_cols.append(F.when(nstate != FAILED, F.concat("seg", "_tseg")).alias("seg"))
+        moved = jumped.select(*moved_cols)
         nxt = cur.where(F.col("state") != OPEN).unionByName(moved)
-        seen = Observation(f"hops-round-{r}")
+        seen = Observation(f"pointers-round-{r}")
         nxt = nxt.observe(seen, F.sum(F.when(F.col("state") == OPEN, 1).otherwise(0)).alias("open"))
         r += 1
         path = f"{work_path}/state={r}"
         nxt.write.mode("overwrite").parquet(path)
         if (seen.get.get("open") or 0) == 0:
             break
-    final = spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def hops_to_destination(responses: DataFrame, work_path: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """Redirects from every recorded address to its chain's end.
+
+    ``hops`` and ``destination`` are NULL when the chain loops, needs more
+    than ``max_hops`` redirects or reaches an address with no answer.
+    """
+    final = _double_pointers(responses, work_path, max_hops, carry_path=False)
     ok = F.col("state") == DONE
     return final.select(
         "url",
         F.when(ok, F.col("steps")).cast("int").alias("hops"),
         F.when(ok, F.col("ptr")).alias("destination"),
     )
+
+
+def chain_paths(responses: DataFrame, work_path: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """``url, path``: every recorded address and the addresses its chain visits.
+
+    ``path`` starts with ``url`` and ends with the destination; it is NULL
+    when the chain loops, needs more than ``max_hops`` redirects or reaches
+    an address with no answer. Found by the same pointer doubling as
+    ``hops_to_destination``, with each pointer carrying the stretch it skips.
+    """
+    final = _double_pointers(responses, work_path, max_hops, carry_path=True)
+    return final.select(
+        "url", F.when(F.col("state") == DONE, F.concat("seg", F.array("ptr"))).alias("path")
+    )

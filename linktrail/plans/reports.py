@@ -21,12 +21,15 @@ from linktrail.functions import urls as U
 from linktrail.functions.days import run_start
 from linktrail.operators import links as L
 from linktrail.operators import lookup as K
+from linktrail.operators.expand import DEFAULT_MAX_HOPS, chain_paths
 from linktrail.operators.predict import dead_link_model, score_links
 from linktrail.operators.rank import top_k
 from linktrail.plans.history import replay_lookup
 from linktrail.plans.jobs import (
     DEFAULT_DAY,
+    LINKS_OF_ALL_DAYS_SQL,
     PENDING_URLS_SQL,
+    RESOLVED_RESPONSES_SQL,
     RUN_ALL_DAYS_SQL,
     STREAM_FIRST_DAY,
     STREAM_LAST_DAY,
@@ -119,6 +122,33 @@ def destination_hosts_per_day_job(spark: SparkSession, folder: str) -> DataFrame
     return destination_hosts_per_day(L.extract_links(inp.posts()), stream_lookup(inp))
 
 
+def new_destination_hosts_per_day(per_day_hosts: DataFrame) -> DataFrame:
+    """``creation_date, hosts, new_hosts, new_host_shares`` from per-day host rows.
+
+    A host is new on the first day any link reached it; ``new_host_shares``
+    counts that day's shares of the hosts new on it. Rows without a host are
+    left out. The input has one row per day and host, so the first-day
+    minimum and the join back stay at that size whatever the share volume.
+    """
+    per_host = per_day_hosts.where(F.col("host").isNotNull()).select("creation_date", "host", "shares")
+    first = per_host.groupBy("host").agg(F.min("creation_date").alias("_first"))
+    is_new = F.col("creation_date") == F.col("_first")
+    return (
+        per_host.join(first, "host")
+        .groupBy("creation_date")
+        .agg(
+            F.count(F.lit(1)).alias("hosts"),
+            F.sum(F.when(is_new, 1).otherwise(0)).cast("long").alias("new_hosts"),
+            F.sum(F.when(is_new, F.col("shares")).otherwise(0)).cast("long").alias("new_host_shares"),
+        )
+    )
+
+
+def new_destination_hosts_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return new_destination_hosts_per_day(destination_hosts_per_day(L.extract_links(inp.posts()), stream_lookup(inp)))
+
+
 def top_destinations_per_day(links: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
     per_user = links.where(usable()).groupBy("creation_date", "url", "user_id").agg(F.count(F.lit(1)).alias("shares"))
     per_dest = (
@@ -203,6 +233,36 @@ def shortener_host_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return shortener_host_stats(L.extract_links(inp.posts()), inp.responses(), stream_lookup(inp))
 
 
+def host_path(path: str | Column = "path") -> Column:
+    """The hosts a chain passes through, joined by ``" > "``, repeats in a row merged."""
+    p = F.col(path) if isinstance(path, str) else path
+    hosts = F.transform(p, lambda u: F.coalesce(U.host(u), F.lit("")))
+    merged = F.filter(hosts, lambda h, i: (i == 0) | (h != hosts[i - 1]))
+    return F.array_join(merged, " > ")
+
+
+def redirect_host_paths(links: DataFrame, paths: DataFrame) -> DataFrame:
+    """``posted_host, host_path, urls, shares`` over every posted link.
+
+    ``host_path`` is NULL for links whose chain never ends. Links are counted
+    per url before they meet the chains, so a link shared millions of times
+    is one row in the join.
+    """
+    per_url = url_shares(links)
+    joined = per_url.join(paths, "url", "left")
+    return (
+        joined.select(U.host("url").alias("posted_host"), host_path().alias("host_path"), "shares")
+        .groupBy("posted_host", "host_path")
+        .agg(F.count(F.lit(1)).alias("urls"), F.sum("shares").cast("long").alias("shares"))
+    )
+
+
+def redirect_host_paths_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    paths = chain_paths(inp.responses(), work_dir(spark, "paths"))
+    return redirect_host_paths(L.extract_links(inp.posts()), paths)
+
+
 def approx_users_per_destination(links: DataFrame, lookup: DataFrame) -> DataFrame:
     per_user = links.where(usable()).groupBy("url", "user_id").agg(F.count(F.lit(1)).alias("shares"))
     return (
@@ -822,3 +882,44 @@ SELECT id_str, received_at, deliveries, creation_date, user_id, links FROM (
   FROM posts
 ) WHERE k = 1
 """
+
+NEW_DESTINATION_HOSTS_PER_DAY_SQL = f"""
+WITH per AS (SELECT creation_date, host, shares FROM ({DESTINATION_HOSTS_PER_DAY_SQL}) WHERE host IS NOT NULL),
+first AS (SELECT host, min(creation_date) AS first_day FROM per GROUP BY 1)
+SELECT p.creation_date, count(*) AS hosts,
+       count(*) FILTER (WHERE p.creation_date = f.first_day) AS new_hosts,
+       CAST(coalesce(sum(p.shares) FILTER (WHERE p.creation_date = f.first_day), 0) AS BIGINT) AS new_host_shares
+FROM per p JOIN first f ON p.host = f.host
+GROUP BY 1
+"""
+
+# Every recorded chain walked hop by hop, keeping the addresses it visits.
+REDIRECT_HOST_PATHS_SQL = f"""
+WITH RECURSIVE r AS ({RESOLVED_RESPONSES_SQL}),
+walk(start, cur, depth, visited) AS (
+  SELECT url, url, 0, [url] FROM r
+  UNION ALL
+  SELECT w.start, r.location, w.depth + 1, list_append(w.visited, r.location)
+  FROM walk w JOIN r ON w.cur = r.url
+  WHERE r.status_code IN (301, 302, 303, 307, 308) AND r.location IS NOT NULL
+    AND NOT list_contains(w.visited, r.location) AND w.depth < {DEFAULT_MAX_HOPS}
+),
+ends AS (
+  SELECT w.start, w.visited FROM walk w JOIN r ON w.cur = r.url
+  WHERE NOT (r.status_code IN (301, 302, 303, 307, 308) AND r.location IS NOT NULL)
+),
+steps AS (SELECT start, unnest(visited) AS url, generate_subscripts(visited, 1) AS pos FROM ends),
+hosts AS (SELECT start, pos, coalesce({HOST_SQL}, '') AS host FROM steps),
+kept AS (SELECT *, lag(host) OVER (PARTITION BY start ORDER BY pos) AS prev FROM hosts),
+paths AS (
+  SELECT start, string_agg(host, ' > ' ORDER BY pos) AS host_path FROM kept
+  WHERE prev IS NULL OR host <> prev GROUP BY 1
+),
+per_url AS (
+  SELECT url, {HOST_SQL} AS posted_host, count(*) AS shares
+  FROM ({LINKS_OF_ALL_DAYS_SQL}) WHERE url <> '' GROUP BY 1, 2
+)
+SELECT p.posted_host, h.host_path, count(*) AS urls, sum(p.shares) AS shares
+FROM per_url p LEFT JOIN paths h ON h.start = p.url
+GROUP BY 1, 2
+"""

@@ -29,7 +29,8 @@ REPORTS_WITH_SQL = [
     "user_link_counts", "bot_share_per_day", "top_posters_per_day", "shares_by_language",
     "daily_link_counts", "dedupe_posts_raw", "dedupe_posts", "late_posts_per_day", "missed_late_links",
     "self_link_share_per_day", "first_posted_urls_per_day", "url_first_seen", "pending_per_host",
-    "url_variant_groups", "shares_per_destination", "destination_hosts_per_day", "top_destinations_per_day",
+    "url_variant_groups", "shares_per_destination", "destination_hosts_per_day", "new_destination_hosts_per_day",
+    "redirect_host_paths", "top_destinations_per_day",
     "dead_link_report", "status_code_mix", "content_type_mix", "shortener_host_stats",
 ]
 

@@ -6,9 +6,9 @@ from builders import responses_frame, rows, ts
 from pyspark.sql import functions as F
 
 from linktrail.functions import urls as U
-from linktrail.operators.expand import expand_urls, hops_to_destination
+from linktrail.operators.expand import chain_paths, expand_urls, hops_to_destination
 from linktrail.operators.graph import redirect_components
-from linktrail.operators.probe import HttpTransport, ResponseTable, probe_urls
+from linktrail.operators.probe import HttpTransport, ResponseTable, absolute_responses, probe_urls
 from linktrail.session import work_dir
 
 RUN = ts("2026-03-03 00:00:00")
@@ -105,6 +105,27 @@ def test_hops_to_destination_agrees_with_expansion(spark):
     assert got["http://s.example/g"] == (None, None)
 
 
+def test_chain_paths_follow_each_answer(spark):
+    responses = responses_frame(spark, RESPONSES)
+    paths = {r["url"]: r["path"] for r in chain_paths(responses, work_dir(spark, "t-paths")).collect()}
+    hops = {r["url"]: (r["hops"], r["destination"]) for r in hops_to_destination(
+        responses, work_dir(spark, "t-paths-hops")).collect()}
+    nxt = {r["url"]: r["location"] for r in absolute_responses(responses).collect()
+           if r["status_code"] in U.REDIRECT_STATUSES and r["location"]}
+    assert set(paths) == set(hops)
+    for url, path in paths.items():
+        n, dest = hops[url]
+        if n is None:
+            assert path is None
+            continue
+        assert path[0] == url and path[-1] == dest and len(path) == n + 1
+        assert all(nxt[a] == b for a, b in zip(path, path[1:]))
+    assert paths["http://s.example/r"] == ["http://s.example/r", "http://s.example/rel"]
+    assert paths["http://ten.example/0"] == [f"http://ten.example/{i}" for i in range(11)]
+    assert paths["http://loop.example/1"] is None
+    assert paths["http://eleven.example/0"] is None
+
+
 def test_redirect_components_named_by_smallest_address(spark):
     comps = {r["node"]: (r["component"], r["size"]) for r in redirect_components(
         responses_frame(spark, RESPONSES), work_dir(spark, "t-comp")).collect()}
