@@ -1,6 +1,6 @@
 """Following redirect chains.
 
-``expand_urls`` walks every pending URL's chain one hop per round. A round is
+``walk_urls`` walks every pending URL's chain one hop per round. A round is
 one join of the open chains with the answers and one Parquet write under the
 run's work folder, which cuts the lineage; the loop ends when no chain is
 open, after at most ``max_hops + 1`` rounds. Each open chain carries the hops
@@ -9,7 +9,9 @@ log record per hop when the chain ends.
 
 ``hops_to_destination`` and ``chain_paths`` resolve every recorded address at
 once by pointer doubling: each round joins the table with itself and doubles
-the distance a pointer covers, so ten hops need four rounds.
+the distance a pointer covers, so ten hops need four rounds. ``expand_urls``
+uses the doubled chains when the answers are a recorded table, and the walk
+when a live transport has to be asked hop by hop.
 """
 
 from __future__ import annotations
@@ -63,6 +65,10 @@ def _answers_for(frontier: DataFrame, transport, work_path: str, r: int) -> Data
     return spark.read.schema(schemas.RESPONSES).parquet(store)
 
 
+def _stamp(pending: DataFrame, run_ts: datetime):
+    return F.col("created_at") if "created_at" in pending.columns else F.lit(run_ts).cast("timestamp")
+
+
 def expand_urls(
     pending: DataFrame,
     transport,
@@ -78,10 +84,70 @@ def expand_urls(
     answer gives one row for its start with ``validated_url`` NULL and the
     start's own answer. Every row carries ``created_at = run_ts``, or the
     start's own ``created_at`` when ``pending`` has that column.
+
+    Recorded answers form a fixed graph, so their chains are resolved by
+    pointer doubling in about ``log2(max_hops)`` rounds; a live transport
+    only learns the next hop by asking, so it walks one hop per round.
+    """
+    if not transport.live:
+        return expand_recorded(pending, transport.responses, run_ts, work_path, max_hops)
+    return walk_urls(pending, transport, run_ts, work_path, max_hops)
+
+
+def expand_recorded(
+    pending: DataFrame,
+    responses: DataFrame,
+    run_ts: datetime,
+    work_path: str,
+    max_hops: int = DEFAULT_MAX_HOPS,
+) -> DataFrame:
+    """``expand_urls`` over a table of recorded answers, unique on ``url``.
+
+    The records are written under ``work_path`` before they are returned, so
+    a caller that appends them to the log and reads them again sees the same
+    batch, not one recomputed from the grown log.
     """
+    answers = responses.select(
+        F.col("url").alias("_hop"),
+        F.col("status_code").alias("_status"),
+        F.col("content_type").alias("_ctype"),
+        F.col("content_length").alias("_clen"),
+    )
+    ends = _double_pointers(responses, f"{work_path}/pointers", max_hops, carry_path=True)
+    ends = ends.where(F.col("state") == DONE).select(
+        F.col("url").alias("_start"), F.concat("seg", F.array("ptr")).alias("_path"), F.col("ptr").alias("_dest")
+    )
+    starts = pending.select(F.col("url").alias("start"), _stamp(pending, run_ts).alias("stamp"))
+    chains = starts.join(ends, starts["start"] == ends["_start"], "left")
+    per_hop = chains.where(F.col("_path").isNotNull()).select(
+        F.explode("_path").alias("_url"), F.col("_dest").alias("validated_url"), "stamp"
+    )
+    per_hop = per_hop.join(answers, per_hop["_url"] == answers["_hop"], "left").select(
+        F.col("_url").alias("url"), "validated_url", F.col("_status").alias("status_code"),
+        F.col("_ctype").alias("content_type"), F.col("_clen").alias("content_length"), F.col("stamp").alias("created_at"),
+    )
+    failed = chains.where(F.col("_path").isNull())
+    failed = failed.join(answers, failed["start"] == answers["_hop"], "left").select(
+        F.col("start").alias("url"), F.lit(None).cast("string").alias("validated_url"),
+        F.col("_status").alias("status_code"), F.col("_ctype").alias("content_type"),
+        F.col("_clen").alias("content_length"), F.col("stamp").alias("created_at"),
+    )
+    records = f"{work_path}/records"
+    per_hop.unionByName(failed).select(*schemas.LOG_COLUMNS).write.mode("overwrite").parquet(records)
+    return pending.sparkSession.read.schema(schemas.LOG).parquet(records)
+
+
+def walk_urls(
+    pending: DataFrame,
+    transport,
+    run_ts: datetime,
+    work_path: str,
+    max_hops: int = DEFAULT_MAX_HOPS,
+) -> DataFrame:
+    """``expand_urls`` one hop per round, asking ``transport`` for each hop."""
     spark = pending.sparkSession
     rounds_path = f"{work_path}/rounds"
-    stamp = F.col("created_at") if "created_at" in pending.columns else F.lit(run_ts).cast("timestamp")
+    stamp = _stamp(pending, run_ts)
     frontier = pending.select(
         F.col("url").alias("start"),
         F.col("url").alias("cur"),

@@ -6,7 +6,7 @@ from builders import responses_frame, rows, ts
 from pyspark.sql import functions as F
 
 from linktrail.functions import urls as U
-from linktrail.operators.expand import chain_paths, expand_urls, hops_to_destination
+from linktrail.operators.expand import chain_paths, expand_recorded, expand_urls, hops_to_destination, walk_urls
 from linktrail.operators.graph import redirect_components
 from linktrail.operators.probe import HttpTransport, ResponseTable, absolute_responses, probe_urls
 from linktrail.session import work_dir
@@ -83,6 +83,25 @@ def test_expand_urls_matches_a_plain_walk(spark):
     assert got == expected_records()
 
 
+def test_walk_matches_a_plain_walk(spark):
+    pending = spark.createDataFrame([(u,) for u in STARTS], "url string")
+    transport = ResponseTable(responses_frame(spark, RESPONSES))
+    got = rows(walk_urls(pending, transport, RUN, work_dir(spark, "t-walk")))
+    assert got == expected_records()
+
+
+def test_doubling_and_walk_agree_on_own_stamps_and_null_starts(spark):
+    pending = spark.createDataFrame(
+        [(u, ts(f"2026-03-0{1 + i % 3} 08:00:00")) for i, u in enumerate(STARTS)] + [(None, ts("2026-03-01 00:00:00"))],
+        "url string, created_at timestamp",
+    )
+    responses = responses_frame(spark, RESPONSES)
+    doubled = rows(expand_recorded(pending, responses, RUN, work_dir(spark, "t-doubled")))
+    walked = rows(walk_urls(pending, ResponseTable(responses), RUN, work_dir(spark, "t-walked")))
+    assert doubled == walked
+    assert (None, None, None, None, None, ts("2026-03-01 00:00:00")) in doubled
+
+
 def test_chain_of_ten_ends_and_eleven_fails(spark):
     pending = spark.createDataFrame([("http://ten.example/0",), ("http://eleven.example/0",)], "url string")
     log = expand_urls(pending, ResponseTable(responses_frame(spark, RESPONSES)), RUN, work_dir(spark, "t-ten"))
