@@ -59,14 +59,20 @@ def is_redirect(status, location) -> Column:
     return F.coalesce(_col(status).isin(*REDIRECT_STATUSES) & _col(location).isNotNull(), F.lit(False))
 
 
-def _remove_dot_segments(path: Column, passes: int = 6) -> Column:
-    """RFC 3986 section 5.2.4 for the usual cases: ``.`` and ``..`` segments."""
-    p = F.regexp_replace(path, r"/\.(?=/)", "")
-    p = F.regexp_replace(p, r"/\.$", "/")
-    for _ in range(passes):
-        p = F.regexp_replace(p, r"/(?!\.\./)[^/]+/\.\.(?=/|$)", "")
-    p = F.regexp_replace(p, r"^(/\.\.)+(?=/|$)", "")
-    return p
+def _remove_dot_segments(path: Column) -> Column:
+    """RFC 3986 section 5.2.4: drop ``.`` segments, and ``..`` with the one before it."""
+    segments = F.split(path, "/")
+    none = F.array().cast("array<string>")
+    kept = F.aggregate(
+        F.slice(segments, F.lit(2), F.size(segments) - 1),
+        none,
+        lambda acc, s: F.when(s == ".", acc)
+        .when(s == "..", F.slice(acc, F.lit(1), F.greatest(F.size(acc) - 1, F.lit(0))))
+        .otherwise(F.concat(acc, F.array(s))),
+    )
+    # A dot segment at the end names a directory.
+    closed = F.when(F.element_at(segments, -1).isin(".", ".."), F.concat(kept, F.array(F.lit("")))).otherwise(kept)
+    return F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(closed, "/"))).otherwise(path)
 
 
 def _split_path(ref: Column):

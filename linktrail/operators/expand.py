@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from linktrail import schemas
 from linktrail.functions import urls as U
-from linktrail.operators.probe import absolute_responses, probe_urls
+from linktrail.operators.probe import ResponseTable, absolute_responses, probe_urls
 
 DEFAULT_MAX_HOPS = 10
 
@@ -62,7 +62,8 @@ def _answers_for(frontier: DataFrame, transport, work_path: str, r: int) -> Data
         known = spark.read.schema(schemas.RESPONSES).parquet(store).select("url")
         wanted = wanted.join(known, "url", "left_anti")
     probe_urls(wanted, transport, store)
-    return spark.read.schema(schemas.RESPONSES).parquet(store)
+    # Rows without a status say that the address was asked and gave no answer.
+    return spark.read.schema(schemas.RESPONSES).parquet(store).where(F.col("status_code").isNotNull())
 
 
 def _stamp(pending: DataFrame, run_ts: datetime):
@@ -90,33 +91,47 @@ def expand_urls(
     only learns the next hop by asking, so it walks one hop per round.
     """
     if not transport.live:
-        return expand_recorded(pending, transport.responses, run_ts, work_path, max_hops)
+        return expand_recorded(pending, transport, run_ts, work_path, max_hops)
     return walk_urls(pending, transport, run_ts, work_path, max_hops)
 
 
+def resolved_chains(transport: ResponseTable, work_path: str, max_hops: int) -> DataFrame:
+    """``_start, _path, _dest`` of every recorded chain that ends, computed at the first call."""
+    spark = transport.responses.sparkSession
+    if max_hops not in transport.chains:
+        responses = transport.responses.where(U.is_probed_scheme("url"))
+        ends = _double_pointers(responses, work_path, max_hops, carry_path=True)
+        path = f"{work_path}-chains"
+        ends.where(F.col("state") == DONE).select(
+            F.col("url").alias("_start"), F.concat("seg", F.array("ptr")).alias("_path"), F.col("ptr").alias("_dest")
+        ).write.parquet(path)
+        transport.chains[max_hops] = path
+    return spark.read.parquet(transport.chains[max_hops])
+
+
 def expand_recorded(
     pending: DataFrame,
-    responses: DataFrame,
+    transport: ResponseTable,
     run_ts: datetime,
     work_path: str,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
     """``expand_urls`` over a table of recorded answers, unique on ``url``.
 
+    The chains of all answers are resolved once for each table and kept, so later
+    runs with the same transport only join their pending links.
+
     The records are written under ``work_path`` before they are returned, so
     a caller that appends them to the log and reads them again sees the same
     batch, not one recomputed from the grown log.
     """
-    answers = responses.select(
+    answers = transport.responses.where(U.is_probed_scheme("url")).select(
         F.col("url").alias("_hop"),
         F.col("status_code").alias("_status"),
         F.col("content_type").alias("_ctype"),
         F.col("content_length").alias("_clen"),
     )
-    ends = _double_pointers(responses, f"{work_path}/pointers", max_hops, carry_path=True)
-    ends = ends.where(F.col("state") == DONE).select(
-        F.col("url").alias("_start"), F.concat("seg", F.array("ptr")).alias("_path"), F.col("ptr").alias("_dest")
-    )
+    ends = resolved_chains(transport, f"{work_path}/pointers", max_hops)
     starts = pending.select(F.col("url").alias("start"), _stamp(pending, run_ts).alias("stamp"))
     chains = starts.join(ends, starts["start"] == ends["_start"], "left")
     per_hop = chains.where(F.col("_path").isNotNull()).select(

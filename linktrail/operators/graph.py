@@ -9,6 +9,8 @@ with millions of incoming redirects costs one partial aggregate, not a list.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def redirect_edges(responses: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str) -> DataFrame:
     """``node, component, size``: component is the smallest node, by code point."""
     spark = nodes.sparkSession
     und = (
@@ -38,7 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str, max
     und = spark.read.parquet(und_path)
     path = f"{work_path}/labels=0"
     nodes.select("node").distinct().select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(path)
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         labels = spark.read.parquet(path)
         offered = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         best = (

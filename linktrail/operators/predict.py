@@ -22,11 +22,10 @@ DEAD_THRESHOLD = 0.5
 
 
 def path_depth(url) -> Column:
-    """Number of non-empty path segments of a URL, capped at 5."""
+    """Number of non-empty path segments of a URL."""
     u = F.col(url) if isinstance(url, str) else url
     path = F.regexp_extract(u, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
-    segments = F.size(F.filter(F.split(path, "/"), lambda s: s != ""))
-    return F.least(segments, F.lit(5))
+    return F.size(F.filter(F.split(path, "/"), lambda s: s != ""))
 
 
 def features(urls: DataFrame) -> DataFrame:

@@ -16,11 +16,13 @@ them, so recomputation never repeats a request.
 
 from __future__ import annotations
 
+import http.client
 import ipaddress
 import socket
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote, urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,39 +43,45 @@ class ResponseTable:
 
     def __init__(self, responses: DataFrame):
         self.responses = responses.select(*schemas.RESPONSE_COLUMNS)
+        # Where the chains of all answers are stored, by the most redirects followed.
+        self.chains: dict[int, str] = {}
 
     def answers(self, urls: DataFrame) -> DataFrame:
         asked = urls.select("url").where(U.is_probed_scheme("url"))
         return asked.join(self.responses, "url", "inner")
 
 
-def _is_public_host(host: str) -> bool:
-    try:
-        infos = socket.getaddrinfo(host, None)
-    except OSError:
-        return False
-    for info in infos:
-        addr = ipaddress.ip_address(info[4][0])
-        if addr.is_private or addr.is_loopback or addr.is_link_local or addr.is_reserved or addr.is_multicast:
-            return False
-    return True
-
+def public_address(host: str, port: int) -> str | None:
+    """An address to connect to, or None unless all of the host's addresses are public."""
+    found = [info[4][0] for info in socket.getaddrinfo(host, port, type=socket.SOCK_STREAM)]
+    public = found and all(ipaddress.ip_address(a).is_global for a in found)
+    return found[0] if public else None
 
-def http_fetch(url: str, timeout: float = 10.0):
-    """One HEAD request without following redirects."""
-    import http.client
-    from urllib.parse import urlsplit
 
+def request_target(url: str) -> str:
+    """Path and query of a request line, with characters outside ASCII percent-encoded."""
     parts = urlsplit(url)
-    if parts.scheme.lower() not in U.PROBED_SCHEMES or not parts.hostname:
-        return None
-    if not _is_public_host(parts.hostname):
-        return None
-    conn_cls = http.client.HTTPSConnection if parts.scheme.lower() == "https" else http.client.HTTPConnection
-    conn = conn_cls(parts.hostname, parts.port, timeout=timeout)
+    target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+    return quote(target, safe="%/:?#[]@!$&'()*+,;=~")
+
+
+def http_fetch(url: str, timeout: float = 10.0):
+    """One HEAD request without following redirects; None for any URL that gives no answer."""
+    conn = None
     try:
-        target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
-        conn.request("HEAD", target)
+        parts = urlsplit(url)
+        if parts.scheme.lower() not in U.PROBED_SCHEMES or not parts.hostname:
+            return None
+        secure = parts.scheme.lower() == "https"
+        name = parts.hostname.encode("idna").decode("ascii")
+        port = parts.port or (443 if secure else 80)
+        address = public_address(name, port)
+        if address is None:
+            return None
+        conn = (http.client.HTTPSConnection if secure else http.client.HTTPConnection)(name, port, timeout=timeout)
+        # Connect to the address that was checked, not to a second lookup's.
+        conn._create_connection = lambda _, *args, **kw: socket.create_connection((address, port), *args, **kw)
+        conn.request("HEAD", request_target(url))
         resp = conn.getresponse()
         length = resp.getheader("Content-Length")
         return (
@@ -82,10 +90,11 @@ def http_fetch(url: str, timeout: float = 10.0):
             resp.getheader("Content-Type"),
             int(length) if length and length.isdigit() else None,
         )
-    except (OSError, http.client.HTTPException):
+    except (OSError, ValueError, http.client.HTTPException):
         return None
     finally:
-        conn.close()
+        if conn:
+            conn.close()
 
 
 @dataclass
@@ -119,9 +128,8 @@ class HttpTransport:
                     if wait > 0:
                         time.sleep(wait)
                     last_call[host] = time.monotonic()
-                    got = fetch(url)
-                    if got is not None:
-                        rows.append((url, *got))
+                    # No answer is stored too, so that nobody asks again.
+                    rows.append((url, *(fetch(url) or (None, None, None, None))))
                 yield pd.DataFrame(rows, columns=schemas.RESPONSE_COLUMNS).astype(
                     {"status_code": "Int32", "content_length": "Int64"}
                 )

@@ -104,9 +104,11 @@ def shares_per_destination(links: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def shares_per_destination_job(spark: SparkSession, folder: str) -> DataFrame:
+def shares_per_destination_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return shares_per_destination(L.extract_links(inp.posts()), stream_lookup(inp))
+    return shares_per_destination(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 def destination_hosts_per_day(links: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -117,9 +119,11 @@ def destination_hosts_per_day(links: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def destination_hosts_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def destination_hosts_per_day_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return destination_hosts_per_day(L.extract_links(inp.posts()), stream_lookup(inp))
+    return destination_hosts_per_day(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 def new_destination_hosts_per_day(per_day_hosts: DataFrame) -> DataFrame:
@@ -144,9 +148,11 @@ def new_destination_hosts_per_day(per_day_hosts: DataFrame) -> DataFrame:
     )
 
 
-def new_destination_hosts_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def new_destination_hosts_per_day_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return new_destination_hosts_per_day(destination_hosts_per_day(L.extract_links(inp.posts()), stream_lookup(inp)))
+    return new_destination_hosts_per_day(destination_hosts_per_day(L.extract_links(inp.posts()), stream_lookup(inp, first, last)))
 
 
 def top_destinations_per_day(links: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
@@ -161,9 +167,11 @@ def top_destinations_per_day(links: DataFrame, lookup: DataFrame, k: int = 10) -
     return ranked.select("creation_date", "rank", "validated_url", "shares", "users")
 
 
-def top_destinations_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def top_destinations_per_day_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return top_destinations_per_day(L.extract_links(inp.posts()), stream_lookup(inp))
+    return top_destinations_per_day(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 def dead_link_report(links: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -175,9 +183,11 @@ def dead_link_report(links: DataFrame, lookup: DataFrame) -> DataFrame:
     return per_day.withColumn("dead_share", ratio("dead", "links"))
 
 
-def dead_link_report_job(spark: SparkSession, folder: str) -> DataFrame:
+def dead_link_report_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return dead_link_report(L.extract_links(inp.posts()), stream_lookup(inp))
+    return dead_link_report(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 def status_code_mix(links: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -185,9 +195,11 @@ def status_code_mix(links: DataFrame, lookup: DataFrame) -> DataFrame:
     return judged.groupBy("creation_date", "final_status").agg(F.sum("shares").cast("long").alias("links"))
 
 
-def status_code_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+def status_code_mix_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return status_code_mix(L.extract_links(inp.posts()), stream_lookup(inp))
+    return status_code_mix(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 def content_type_mix(links: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -203,9 +215,11 @@ def content_type_mix(links: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def content_type_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+def content_type_mix_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return content_type_mix(L.extract_links(inp.posts()), stream_lookup(inp))
+    return content_type_mix(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 def shortener_host_stats(links: DataFrame, responses: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -228,9 +242,11 @@ def shortener_host_stats(links: DataFrame, responses: DataFrame, lookup: DataFra
     )
 
 
-def shortener_host_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+def shortener_host_stats_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return shortener_host_stats(L.extract_links(inp.posts()), inp.responses(), stream_lookup(inp))
+    return shortener_host_stats(L.extract_links(inp.posts()), inp.responses(), stream_lookup(inp, first, last))
 
 
 def host_path(path: str | Column = "path") -> Column:
@@ -272,9 +288,11 @@ def approx_users_per_destination(links: DataFrame, lookup: DataFrame) -> DataFra
     )
 
 
-def approx_users_per_destination_job(spark: SparkSession, folder: str) -> DataFrame:
+def approx_users_per_destination_job(
+    spark: SparkSession, folder: str, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY
+) -> DataFrame:
     inp = Inputs(spark, folder)
-    return approx_users_per_destination(L.extract_links(inp.posts()), stream_lookup(inp))
+    return approx_users_per_destination(L.extract_links(inp.posts()), stream_lookup(inp, first, last))
 
 
 # ------------------------------------------------------------------ authors
@@ -594,8 +612,18 @@ def approx_content_length_quantiles_job(spark: SparkSession, folder: str) -> Dat
 
 
 def sample_links_for_audit(links: DataFrame, fraction: float = AUDIT_FRACTION, seed: int = AUDIT_SEED) -> DataFrame:
-    """Bernoulli sample: each link row is kept independently with ``fraction``."""
-    return links.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each link row is kept independently with probability ``fraction``.
+
+    A hash of the row, its copy number and the seed decides, so the same links give
+    the same sample however their files are split.
+    """
+    columns = links.columns
+    copies = links.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    # Null fields are written out, since a hash skips them.
+    fields = [F.coalesce(F.col(c), F.lit("\x00")) for c in columns]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *fields, "_copy"), F.lit(1_000_000_000))
+    return numbered.where(draw < F.lit(int(fraction * 1_000_000_000))).select(*columns)
 
 
 def sample_links_for_audit_job(spark: SparkSession, folder: str) -> DataFrame:

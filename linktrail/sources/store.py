@@ -29,21 +29,20 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linktrail import schemas
 from linktrail.sources import fs
 
-_BATCH = re.compile(r"^batch=(\d+)$")
-_VERSION = re.compile(r"^v=(\d+)-b(\d+)$")
-
-LOG_WITH_BATCH = T.StructType(schemas.LOG.fields + [T.StructField("batch", T.StringType())])
-
+_BATCH = re.compile(r"^batch=(\d+)(?:-retry\d+)?$")
+_VERSION = re.compile(r"^v=(\d+)-b(\d+)(?:-retry\d+)?$")
 
 class LinkStore:
     """The link table, expansion log and lookup of one deployment."""
 
-    def __init__(self, spark: SparkSession, root: str, lookup_buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, lookup_buckets: int | None = None, names: tuple[str, str] | None = None
+    ):
+        """``names`` are fixed table names for the log and the lookup, kept current by every write."""
         self.spark = spark
         self.root = fs.qualify(spark, root).rstrip("/")
         self.links_path = f"{self.root}/links"
@@ -52,6 +51,7 @@ class LinkStore:
         self.buckets = lookup_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = "lt_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.links_table = f"{self.name}_links"
+        self.names = names
 
     # ------------------------------------------------------------------ links
     def register_links(self) -> str:
@@ -119,80 +119,120 @@ class LinkStore:
                 self._insert(empty, f"creation_date = '{day}'", overwrite=True)
 
     # -------------------------------------------------------------------- log
+    def _log_folders(self) -> dict[int, str]:
+        """Folder of each committed batch. A killed write leaves no marker and does not count."""
+        found = {}
+        for d in fs.list_dirs(self.spark, self.log_path):
+            m = _BATCH.match(d)
+            if m and fs.exists(self.spark, f"{self.log_path}/{d}/_SUCCESS"):
+                found[int(m.group(1))] = f"{self.log_path}/{d}"
+        return found
+
     def log_batches(self) -> list[int]:
-        return [int(m.group(1)) for d in fs.list_dirs(self.spark, self.log_path) if (m := _BATCH.match(d))]
+        return sorted(self._log_folders())
 
     def log(self) -> DataFrame:
-        """The whole log, every batch, with its six columns."""
-        if not self.log_batches():
+        """The whole log, every committed batch, with its six columns."""
+        folders = self._log_folders()
+        if not folders:
             return self.spark.createDataFrame([], schemas.LOG)
-        return (
-            self.spark.read.schema(LOG_WITH_BATCH)
-            .option("basePath", self.log_path)
-            .parquet(self.log_path)
-            .select(*schemas.LOG_COLUMNS)
-        )
+        return self.spark.read.schema(schemas.LOG).parquet(*folders.values())
 
     def batch(self, number: int) -> DataFrame:
         """One batch of the log."""
-        return self.spark.read.schema(schemas.LOG).parquet(f"{self.log_path}/batch={number:06d}")
+        return self.spark.read.schema(schemas.LOG).parquet(self._log_folders()[number])
 
     def next_batch(self) -> int:
-        used = self.log_batches() + [v for v, _ in self._versions()]
+        used = self.log_batches() + [v for v, _, _ in self._versions()]
         return max(used) + 1 if used else 0
 
     def append_log(self, batch: DataFrame, number: int | None = None) -> int:
-        """Append one batch in its own folder; returns the batch number."""
+        """Append one batch in a folder of its own; returns the batch number.
+
+        What a killed write of the same batch left behind stays where it is, and
+        the retry goes to a new folder.
+        """
         n = self.next_batch() if number is None else number
         fs.mkdirs(self.spark, self.log_path)
-        out = f"{self.log_path}/batch={n:06d}"
-        batch.select(*schemas.LOG_COLUMNS).write.mode("errorifexists").parquet(out)
+        taken = [d for d in fs.list_dirs(self.spark, self.log_path) if (m := _BATCH.match(d)) and int(m.group(1)) == n]
+        if n in self._log_folders():
+            raise ValueError(f"log batch {n} is already written")
+        folder = f"batch={n:06d}" + (f"-retry{len(taken)}" if taken else "")
+        batch.select(*schemas.LOG_COLUMNS).write.mode("errorifexists").parquet(f"{self.log_path}/{folder}")
+        self.publish_names()
         return n
 
+    def publish_names(self) -> None:
+        """Point the store's fixed names at the committed log and the newest complete lookup.
+
+        Both are views, each replaced in one step. A session that did not write the
+        store calls this once to see them.
+        """
+        if self.names is None:
+            return
+        log_name, lookup_name = self.names
+        self.spark.sql(f"CREATE OR REPLACE VIEW {log_name} AS {self._select_log()}")
+        if self.lookup() is not None:
+            table = self._lookup_table(self._versions()[-1][2])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {lookup_name} AS SELECT * FROM {table}")
+
+    def _select_log(self) -> str:
+        columns = ", ".join(schemas.LOG_COLUMNS)
+        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in self._log_folders().values()]
+        if not parts:
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.LOG.fields)
+            parts = [f"SELECT {nulls} WHERE false"]
+        return " UNION ALL ".join(parts)
+
     # ----------------------------------------------------------------- lookup
-    def _versions(self) -> list[tuple[int, int]]:
+    def _versions(self) -> list[tuple[int, int, str]]:
+        """Number, buckets and folder of each complete lookup version, oldest first."""
         found = []
         for d in fs.list_dirs(self.spark, self.lookup_path):
             m = _VERSION.match(d)
             if m and fs.exists(self.spark, f"{self.lookup_path}/{d}/_SUCCESS"):
-                found.append((int(m.group(1)), int(m.group(2))))
+                found.append((int(m.group(1)), int(m.group(2)), d))
         return sorted(found)
 
     def lookup_version(self) -> int | None:
         versions = self._versions()
         return versions[-1][0] if versions else None
 
-    def _lookup_table(self, version: int) -> str:
-        return f"{self.name}_lookup_v{version:06d}"
+    def _lookup_table(self, folder: str) -> str:
+        return f"{self.name}_lookup_" + re.sub(r"\W", "_", folder)
 
     def lookup(self) -> DataFrame | None:
         """The newest published lookup, or None before the first run."""
         versions = self._versions()
         if not versions:
             return None
-        version, buckets = versions[-1]
-        table = self._lookup_table(version)
+        _, buckets, folder = versions[-1]
+        table = self._lookup_table(folder)
         if not self.spark.catalog.tableExists(table):
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} (url STRING, validated_url STRING, status_code INT, "
                 "content_type STRING, content_length BIGINT, created_at TIMESTAMP) USING parquet "
                 f"CLUSTERED BY (url) SORTED BY (url) INTO {buckets} BUCKETS "
-                f"LOCATION '{self.lookup_path}/v={version:06d}-b{buckets}'"
+                f"LOCATION '{self.lookup_path}/{folder}'"
             )
         return self.spark.table(table)
 
     def publish_lookup(self, lookup: DataFrame, version: int) -> None:
         """Write a complete new lookup version; it is visible once committed."""
-        path = f"{self.lookup_path}/v={version:06d}-b{self.buckets}"
+        folder = f"v={version:06d}-b{self.buckets}"
+        taken = [d for d in fs.list_dirs(self.spark, self.lookup_path) if d.startswith(folder)]
+        if taken:  # left by a killed write
+            folder += f"-retry{len(taken)}"
         (
             lookup.select(*schemas.LOG_COLUMNS)
             .repartition(self.buckets, "url")
             .write.bucketBy(self.buckets, "url")
             .sortBy("url")
-            .option("path", path)
+            .option("path", f"{self.lookup_path}/{folder}")
             .mode("errorifexists")
-            .saveAsTable(self._lookup_table(version))
+            .saveAsTable(self._lookup_table(folder))
         )
+        self.publish_names()
 
     def log_ahead_of_lookup(self) -> bool:
         batches = self.log_batches()
@@ -201,29 +241,27 @@ class LinkStore:
 
     # ------------------------------------------------------------ compaction
     def compact(self, max_files: int = 1) -> list[str]:
-        """Rewrite every day into at most ``max_files`` files, one day at a time.
+        """Rewrite every day into at most ``max_files`` files, in one partitioned write.
 
-        Each day is written to a new folder and the catalog partition is then
-        pointed at it, a single metadata change: a reader sees the old files
-        or the new ones, never a mix. Returns the compacted days.
+        The rows are first copied to a folder beside the table. Spark then writes the
+        new files to a staging folder and swaps whole days when all of them are
+        complete. Files stay in the table's own folder, where any session finds them.
+        Returns the compacted days.
         """
-        import uuid
-
         table = self.links()
-        days = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.links_table}").collect()]
-        stamp = uuid.uuid4().hex[:8]
-        done = []
-        for spec in days:
-            day = spec.split("=", 1)[1]
-            target = f"{self.root}/links_compacted/{stamp}/creation_date={day}"
-            rows = table.where(F.col("creation_date") == day).select("tweet_id", "user_id", "url")
-            rows.repartition(max_files).sortWithinPartitions("tweet_id", "user_id", "url").write.parquet(target)
-            self.spark.sql(
-                f"ALTER TABLE {self.links_table} PARTITION (creation_date = '{day}') SET LOCATION '{target}'"
-            )
-            done.append(day)
-        self.spark.catalog.refreshTable(self.links_table)
-        return done
+        days = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.links_table}").collect()]
+        copy = f"{self.root}/links_before_compaction/{uuid.uuid4().hex[:12]}"
+        table.select(*schemas.LINK_COLUMNS).write.parquet(copy)
+        file = F.pmod(F.xxhash64("tweet_id"), F.lit(max_files))
+        rows = self.spark.read.schema(schemas.LINKS).parquet(copy).repartition("creation_date", file)
+        view = f"{self.name}_compacted"
+        rows.sortWithinPartitions("creation_date", "tweet_id", "user_id", "url").createOrReplaceTempView(view)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.links_table} PARTITION (creation_date) "
+            f"SELECT tweet_id, user_id, url, creation_date FROM {view}"
+        )
+        self.spark.catalog.dropTempView(view)
+        return days
 
     # ------------------------------------------------------------------ setup
     def seed(self, links: DataFrame | None, log: DataFrame | None, build) -> None:

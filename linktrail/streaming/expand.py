@@ -25,7 +25,6 @@ from linktrail.operators.links import extract_links
 from linktrail.operators.lookup import pending_urls
 from linktrail.plans.daily import REFRESH_MODES, publish_after_batch
 from linktrail.session import work_dir
-from linktrail.sources import fs
 from linktrail.sources.store import LinkStore
 
 
@@ -40,13 +39,10 @@ class LookupStream:
         self.max_hops = max_hops
         self.refresh = refresh
 
-    def _log_batch_done(self, number: int) -> bool:
-        return fs.exists(self.store.spark, f"{self.store.log_path}/batch={number:06d}/_SUCCESS")
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         number = batch_id + 1
-        if not self._log_batch_done(number):
+        if number not in store.log_batches():
             now = datetime.now(timezone.utc)
             work = work_dir(store.spark, f"stream-expand-{number:06d}")
             pending = pending_urls(extract_links(batch), store.lookup())

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from linktrail.functions import urls as U
 from linktrail.operators.expand import chain_paths, expand_recorded, expand_urls, hops_to_destination, walk_urls
 from linktrail.operators.graph import redirect_components
-from linktrail.operators.probe import HttpTransport, ResponseTable, absolute_responses, probe_urls
+from linktrail.operators.probe import (
+    HttpTransport,
+    ResponseTable,
+    absolute_responses,
+    http_fetch,
+    probe_urls,
+    request_target,
+)
 from linktrail.session import work_dir
 
 RUN = ts("2026-03-03 00:00:00")
@@ -96,7 +103,7 @@ def test_doubling_and_walk_agree_on_own_stamps_and_null_starts(spark):
         "url string, created_at timestamp",
     )
     responses = responses_frame(spark, RESPONSES)
-    doubled = rows(expand_recorded(pending, responses, RUN, work_dir(spark, "t-doubled")))
+    doubled = rows(expand_recorded(pending, ResponseTable(responses), RUN, work_dir(spark, "t-doubled")))
     walked = rows(walk_urls(pending, ResponseTable(responses), RUN, work_dir(spark, "t-walked")))
     assert doubled == walked
     assert (None, None, None, None, None, ts("2026-03-01 00:00:00")) in doubled
@@ -172,6 +179,28 @@ def test_resolve_location_forms(spark):
         assert r["got"] == r["want"]
 
 
+def test_dot_segments_of_the_standard(spark):
+    """The examples of RFC 3986 section 5.4 that name a path, and deep nesting."""
+    base = "http://a/b/c/d;p?q"
+    cases = {
+        "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g",
+        ".": "http://a/b/c/", "./": "http://a/b/c/", "..": "http://a/b/", "../": "http://a/b/", "../g": "http://a/b/g",
+        "../..": "http://a/", "../../": "http://a/", "../../g": "http://a/g", "../../../g": "http://a/g",
+        "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.", ".g": "http://a/b/c/.g",
+        "./../g": "http://a/b/g", "./g/.": "http://a/b/c/g/", "g/./h": "http://a/b/c/g/h", "g/../h": "http://a/b/c/h",
+        "g?y/../x": "http://a/b/c/g?y/../x", "/" + "s/" * 20 + "../" * 20 + "g": "http://a/g",
+    }
+    df = spark.createDataFrame([(base, k, v) for k, v in cases.items()], "base string, loc string, want string")
+    for r in df.select("loc", U.resolve_location("base", "loc").alias("got"), "want").collect():
+        assert r["got"] == r["want"], r["loc"]
+
+
+def test_request_targets_are_ascii_and_bad_urls_give_no_answer():
+    assert request_target("http://h.example/é?k=ü%20") == "/%C3%A9?k=%C3%BC%20"
+    assert http_fetch("http://[bad/") is None
+    assert http_fetch("http://127.0.0.1/private") is None
+
+
 def test_live_transport_asks_each_url_once(spark):
     # Defined inside the test so that it is shipped to the workers by value.
     def fake_fetch(url: str):
