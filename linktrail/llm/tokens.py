@@ -247,7 +247,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / CHUNK_CHARS).cast("int"))
     cut = (
         texts.where(is_long)
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes, "text", F.explode(starts).alias("at"))
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("row", "doc_id", n_bytes, "text", F.explode(starts).alias("at"))
         .select("row", "doc_id", "n_bytes", "at", F.expr(f"substring(text, at * {CHUNK_CHARS} + 1, {CHUNK_CHARS})"))
         .repartition("row", "at")
     )

@@ -58,7 +58,7 @@ def best_in_block(
         scores = np.einsum("qd,qcd->qc", part, vectors[near])
         scores[np.isneginf(np.take_along_axis(bound, near, 1))] = -np.inf
         worst = np.sort(scores, axis=1)[:, max(0, first - k)]
-        alive = bound >= worst[:, None]
+        alive = (bound >= worst[:, None]) & ~np.isneginf(bound)
         kept = np.flatnonzero(alive.any(0))
         exact = np.where(alive[:, kept], part @ vectors[kept].T, -np.inf)
         take = min(k, len(kept))

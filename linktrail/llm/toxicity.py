@@ -33,9 +33,9 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "circus clown
 
 # Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = str.maketrans("аеорсухіјѕԁһкмтвнοαερτυικν", "aeopcyxijsdhkmtbhoaeptuikv")
-# Digits and signs read as letters between letters, or before two of them.
+# Digits and signs read as letters between letters, or at the start of a word.
 DIGITS = str.maketrans("013457@$", "oieastas")
-DISGUISED = re.compile(r"(?<=[a-z])[013457@$]+(?=[a-z])|(?<![\w@$])[013457@$]+(?=[a-z]{2})")
+DISGUISED = re.compile(r"(?<=[a-z])[013457@$]+(?=[a-z])|(?<![\w@$])[013457@$]+(?=[a-z])")
 WORD = re.compile(r"[^\W\d_]+")
 
 STEM_CHARS = range(4, 8)
