@@ -20,10 +20,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, and one row of each id.
+
+    Rows without an id cannot be told apart, so all of them stay.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one_each.unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,20 +2,48 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linktrail.session import work_dir
+
 # Rows that a Python worker holds at once. Documents can be long, so this is
 # far below Spark's default of 10,000.
 BATCH_ROWS = 500
 
+# Applications whose workers already have the package.
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the workers of an application this package, wherever the job was started."""
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = Path(__file__).resolve().parents[1]
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as archive:
+        archive.mkdir(package.name)
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark, 'code')}/{package.name}.zip")
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    out.write(held.getvalue())
+    out.close()
+    sc.addPyFile(target.toString())
+    _shipped.add(sc.applicationId)
+
 
-def bounded_batches(spark: SparkSession) -> None:
-    """Let Python workers of this session hold few rows at once."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package and hold few rows at once."""
+    ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
@@ -25,7 +53,7 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterator[tuple]], sc
     ``fn`` gets an iterator of row tuples and yields tuples of ``schema``. The
     rows of a partition arrive in order, a few hundred in memory at a time.
     """
-    bounded_batches(df.sparkSession)
+    prepare_workers(df.sparkSession)
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

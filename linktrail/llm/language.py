@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linktrail.llm.arrow import bounded_batches, map_rows
+from linktrail.llm.arrow import map_rows, prepare_workers
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -209,7 +209,7 @@ def label_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def language_of(docs: DataFrame, model: LanguageModel) -> Column:
     """The language of each ``text`` as a column of ``docs``, for filters that keep whole rows."""
-    bounded_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("string")
     def label(texts: pd.Series) -> pd.Series:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linktrail.llm.arrow import prepare_workers
+
 PIVOTS = 16
 BLOCK_ROWS = 1 << 16
 QUERY_ROWS = 256  # queries whose bounds are held at once
@@ -83,6 +85,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, scale: float = 64.0)
     smallest vector counts. Only vectors of equal length are compared.
     """
     spark = vectors.sparkSession
+    prepare_workers(spark)
     broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     clean = (
         vectors.select("vec_id", "embedding")
