@@ -98,7 +98,11 @@ def mixing_plan(
     # The last bucket is one document: it is taken if that comes nearer to the target.
     threshold = F.col("at") + F.when(F.col("left") * 2 >= F.col("last_size"), 1).otherwise(0)
     found = open_part.select("key", threshold.alias("threshold"))
-    return targets.join(found, "key", "left").withColumn("threshold", F.coalesce("threshold", F.lit(0).cast("long")))
+    plan = targets.join(found, "key", "left").withColumn("threshold", F.coalesce("threshold", F.lit(0).cast("long")))
+    # Stored, its size is known: a small plan then joins without moving any document.
+    path = work_dir(spark, "mixing-plan")
+    plan.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def taken_copies(doc_id: Column | str, seed: int = 17) -> Column:
