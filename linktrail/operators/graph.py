@@ -2,9 +2,11 @@
 
 Minimum-label propagation with a shortcut step: each round every node takes
 the smallest label among itself and its neighbours, then the label of its
-label. Each round is one Parquet write; the loop ends when no label changed.
+label. Each round is two Parquet writes; the loop ends when no label changed.
 Rows never gather per node beyond one grouped minimum, so a hot destination
 with millions of incoming redirects costs one partial aggregate, not a list.
+Most nodes of a giant cluster share one label. Joins on the label therefore read
+both sides from storage, where adaptive execution can split a hot label's rows.
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str) ->
             .groupBy("node")
             .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
+        best.write.mode("overwrite").parquet(f"{work_path}/best={r}")
+        best = spark.read.parquet(f"{work_path}/best={r}")
         hop = best.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         shortcut = best.join(hop, best["label"] == hop["_n"], "left").select(
             "node", F.least("label", F.coalesce("_l", "label")).alias("label"), "old"
@@ -60,7 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str) ->
         if (seen.get.get("changed") or 0) == 0:
             break
     labels = spark.read.parquet(path)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).write.mode("overwrite").parquet(f"{work_path}/sizes")
+    sizes = spark.read.parquet(f"{work_path}/sizes")
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), F.col("size").cast("long"))
 
 

@@ -7,7 +7,8 @@ of at least 400. A new link is scored by the most specific rate that has
 enough evidence, each rate shrunk towards the next coarser one by
 ``prior_weight`` pseudo-observations. Learning is two grouped aggregations;
 scoring is two joins against tables with one row per host (or host and
-depth), which Spark broadcasts only when their measured size allows.
+depth), which Spark broadcasts only when their measured size allows. Both are
+stored, so that otherwise adaptive execution can split the links of a hot host.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktrail.functions import urls as U
+from linktrail.session import work_dir
 
 PRIOR_WEIGHT = 5.0
 DEAD_THRESHOLD = 0.5
@@ -42,9 +44,9 @@ def dead_labels(lookup: DataFrame) -> DataFrame:
     return joined.select("url", dead.alias("dead"))
 
 
-def dead_link_model(lookup: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> dict[str, DataFrame]:
-    """Failure counts per host and per host and depth, plus the overall rate."""
-    labelled = features(dead_labels(lookup)).withColumn("_d", F.col("dead").cast("long"))
+def dead_link_model(labels: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> dict[str, DataFrame]:
+    """Failure counts per host and per host and depth, plus the overall rate, from ``url, dead``."""
+    labelled = features(labels).withColumn("_d", F.col("dead").cast("long"))
     overall = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("dead")).select(
         F.lit(1).alias("_one"),
         F.coalesce(F.try_divide(F.col("dead") + F.lit(prior_weight * 0.5), F.col("n") + F.lit(prior_weight)), F.lit(0.5)).alias(
@@ -53,7 +55,13 @@ def dead_link_model(lookup: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> di
     )
     per_host = labelled.groupBy("host").agg(F.count(F.lit(1)).alias("n_host"), F.sum("_d").alias("dead_host"))
     per_depth = labelled.groupBy("host", "depth").agg(F.count(F.lit(1)).alias("n_depth"), F.sum("_d").alias("dead_depth"))
-    return {"overall": overall, "host": per_host, "depth": per_depth, "weight": prior_weight}
+    return {"overall": overall, "host": stored(per_host), "depth": stored(per_depth), "weight": prior_weight}
+
+
+def stored(rates: DataFrame) -> DataFrame:
+    path = work_dir(rates.sparkSession, "failure-rates")
+    rates.write.parquet(path)
+    return rates.sparkSession.read.parquet(path)
 
 
 def score_links(urls: DataFrame, model: dict, threshold: float = DEAD_THRESHOLD) -> DataFrame:

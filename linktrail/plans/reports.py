@@ -22,7 +22,7 @@ from linktrail.functions.days import run_start
 from linktrail.operators import links as L
 from linktrail.operators import lookup as K
 from linktrail.operators.expand import DEFAULT_MAX_HOPS, chain_paths
-from linktrail.operators.predict import dead_link_model, score_links
+from linktrail.operators.predict import dead_labels, dead_link_model, score_links
 from linktrail.operators.rank import top_k
 from linktrail.plans.history import replay_lookup
 from linktrail.plans.jobs import (
@@ -635,7 +635,7 @@ def predict_dead_links_job(spark: SparkSession, folder: str) -> DataFrame:
     """Failure risk of every posted link the log does not know yet."""
     inp = Inputs(spark, folder)
     lookup = inp.known_lookup()
-    model = dead_link_model(lookup)
+    model = dead_link_model(dead_labels(lookup))
     new = K.pending_urls(L.extract_links(inp.posts()), lookup)
     return score_links(new, model)
 

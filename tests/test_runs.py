@@ -5,10 +5,11 @@ from __future__ import annotations
 from builders import log_frame, post, posts_frame, responses_frame, rows, ts
 from pyspark.sql import functions as F
 
+from linktrail import schemas
 from linktrail.operators.lookup import build_lookup
 from linktrail.operators.probe import ResponseTable
 from linktrail.plans import daily as run
-from linktrail.plans.jobs import validate_run_days
+from linktrail.plans.jobs import run_scheduled_requests, validate_run_days
 from linktrail.session import work_dir
 from linktrail.sources.store import LinkStore
 
@@ -141,3 +142,30 @@ def test_merged_lookup_equals_rebuilt_lookup(spark):
     run.run_days(rebuilt, posts, transport, [D1, D2], refresh="rebuild")
     run.run_days(merged, posts, transport, [D1, D2], refresh="merge")
     assert rows(merged.lookup()) == rows(rebuilt.lookup())
+
+
+def test_requests_run_in_start_order_and_bad_ones_change_nothing(spark):
+    store = LinkStore(spark, work_dir(spark, "t-requests"))
+    posts = posts_frame(spark, [post(i, d, "1", [(f"http://{i}.example/", "x")]) for i, d in ((1, "2026-03-02"), (2, "2026-03-03"))])
+    raw = posts_frame(spark, [post(3, "2026-02-01", "1", [("http://3.example/", "x")])])
+    requests = spark.createDataFrame(
+        [
+            (1, "daily", "2026-03-02", None, ts("2026-03-09 00:00:00"), None),  # asked again after run 2
+            (2, "daily", "2026-03-02", None, ts("2026-03-08 00:00:00"), "replace"),
+            (3, "daily", None, None, ts("2026-03-04 06:00:00"), None),
+            (4, "daily", "2026-02-30", None, ts("2026-03-05 00:00:00"), None),
+            (5, "backfill", "2026-02-01", "2026-02-02", ts("2026-03-06 00:00:00"), None),
+            (6, "backfill", "2026-02-02", "2026-02-01", ts("2026-03-07 00:00:00"), None),
+        ],
+        schemas.RUN_REQUESTS,
+    )
+    got = run_scheduled_requests(store, requests, posts, raw, ResponseTable(responses_frame(spark, [])))
+    assert got == [
+        (3, True, "2026-03-03", 1, "2026-03-04-06-00-00-1"),
+        (4, False, None, None, None),
+        (5, True, "2026-02-01", None, None),
+        (6, False, None, None, None),
+        (2, True, "2026-03-02", 1, "2026-03-02-23-59-59-1"),
+        (1, True, "2026-03-02", 0, "2026-03-02-23-59-59-0"),
+    ]
+    assert rows(store.links(), ["tweet_id"]) == [("1",), ("2",), ("3",)]

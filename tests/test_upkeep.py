@@ -74,6 +74,22 @@ def test_late_links_arrive_once_and_a_second_pass_changes_nothing(spark):
     assert rows(store.lookup()) == first and store.links().count() == 2
 
 
+def test_the_backlog_is_expanded_once_and_links_stay(spark):
+    store = LinkStore(spark, work_dir(spark, "t-backlog"))
+    urls = ["http://a.example/", "http://b.example/", "http://b.example/", "http://B.example/", "", None]
+    links = spark.createDataFrame([(str(i), "u", u, DAY) for i, u in enumerate(urls)], schemas.LINKS)
+    store.seed(links, log_frame(spark, LOG), build_lookup)
+    transport = ResponseTable(responses_frame(spark, RESPONSES))
+    assert upkeep.expand_backlog(store, transport, ts("2026-04-01 00:00:00")) == 2
+    first = rows(store.lookup())
+    assert {r[0]: r[1] for r in first} == {
+        "http://a.example/": "http://a.example/", "http://b.example/": "http://c.example/",
+        "http://B.example/": None, "http://c.example/": "http://c.example/",
+    }
+    assert upkeep.expand_backlog(store, transport, ts("2026-04-02 00:00:00")) == 0
+    assert rows(store.lookup()) == first and rows(store.links()) == rows(links)
+
+
 def test_retries_keep_the_newest_success(spark):
     failed = ("http://b.example/", None, None, None, None, ts("2026-02-02 00:00:00"))
     store = LinkStore(spark, work_dir(spark, "t-retry"))
