@@ -122,8 +122,8 @@ def contaminated(
     ``score`` is the alignment score as a share of an exact copy's. How rare an
     n-gram is comes from its document count over all of ``docs``; each stretch of
     an item keeps a seed however common its n-grams are. Items of fewer than
-    ``MIN_WORDS`` words and null or empty texts match nothing. The benchmark is shipped to the workers in blocks of at most ``BLOCK_CHARS``. Repeated rows of
-    ``docs`` count once.
+    ``MIN_WORDS`` words and null or empty texts match nothing. The benchmark is shipped to the workers in
+    blocks of about ``BLOCK_CHARS``. Repeated rows of ``docs`` give one result.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, score double"

@@ -124,7 +124,10 @@ def surrogate_of(key: str) -> Column:
     letters = F.translate(F.substring(seed, F.lit(1), attempt), "0123456789", "ghijklmnop")
     longer = F.when(attempt > 2, letters).otherwise("")
     domain = F.sha2(F.concat_ws("\x01", F.lit(key), F.substring_index(canonical, "@", -1)), 256)
-    part = lambda i, n: F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(n)).cast("string")
+
+    def part(i: int, n: int) -> Column:
+        return F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(n)).cast("string")
+
     return (
         # Reserved names and addresses, which belong to nobody.
         F.when(

@@ -15,7 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktrail.llm.arrow import map_rows
@@ -72,7 +72,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
         text = F.concat(F.lit(f"\r\n{name}: "), value)
         return text if when is None else F.when(when, text).otherwise("")
 
-    page_uri = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
+    def page_uri(c: str) -> Column:
+        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
+
     first, split = F.col("segment") == 1, F.col("segments") > 1
     part_uri = F.regexp_replace(page_uri("page_id"), ">", F.concat(F.lit("/"), F.col("segment").cast("string"), F.lit(">")))
     whole_size = (F.col("size") + len(HTTP_HEADER)).cast("string")
@@ -182,7 +184,10 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     response's.
     """
     path = work_dir(chunks.sparkSession, "records")
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+
+    def page(c: str) -> Column:
+        return F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+
     chunks.where("last").select(
         page("record_id").alias("page_id"),
         F.col("type").alias("record_type"),

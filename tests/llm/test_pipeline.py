@@ -13,7 +13,10 @@ import corpus_pipeline
 def test_stages_drop_what_they_should_and_keep_the_columns(spark):
     rng = random.Random(11)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
-    text = lambda: " ".join(rng.choices(words, k=60))
+
+    def text() -> str:
+        return " ".join(rng.choices(words, k=60))
+
     item = text()
     rows = [(i, text(), "en", f"s{i % 2}", 1) for i in range(40)]
     rows += [(100, None, None, None, 0), (101, "12 34", "en", "s0", 5), (102, rows[3][1], "en", "s1", 1), rows[5]]
