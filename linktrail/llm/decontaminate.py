@@ -1,13 +1,14 @@
 """Finding benchmark passages in training texts, edited and paraphrased copies included.
 
-Every stretch of a benchmark item gives its rarest word n-gram as a seed. A
-document that holds a seed is aligned with the item by Smith-Waterman around
-that place, so changed, missing and added words lower the score but do not hide
-the copy.
+A document is aligned with an item by Smith-Waterman wherever both have enough
+pairs of neighbouring words in common. How many are enough follows from the
+threshold: a copy with fewer cannot reach it. So changed, missing and added
+words lower the score but do not hide the copy.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -48,54 +49,77 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * max(1, len(item)))
 
 
-class SeedIndex:
-    """Seeds of benchmark items: which item holds each n-gram, and where."""
-
-    def __init__(self, items: list[tuple[int, str]], n: int, stretch: int, counts: Counter | None = None):
-        """Without ``counts`` every n-gram is a seed; with them, the rarest of each stretch of words."""
-        self.n = n
-        split = ((item_id, words_of(text)) for item_id, text in items)
-        self.items = {item_id: words for item_id, words in split if len(words) >= MIN_WORDS}
-        self.seeds: dict[tuple, list] = defaultdict(list)
-        for item_id, words in self.items.items():
-            grams = list(zip(*(words[i:] for i in range(n))))
-            kept = range(len(grams))
-            if counts is not None:
-                kept = {min(range(a, min(a + stretch, len(grams))), key=lambda i: (counts[grams[i]], i)) for a in kept}
-            for i in kept:
-                self.seeds[grams[i]].append((item_id, i))
-
-    def hits(self, words: list[str]) -> set[tuple]:
-        """Seeds that occur among ``words``."""
-        return self.seeds.keys() & zip(*(words[i:] for i in range(self.n)))
-
-    def matches(self, text: str | None, threshold: float) -> list[tuple[int, float]]:
+class BenchmarkIndex:
+    """Benchmark items by their pairs of neighbouring words."""
+
+    def __init__(self, items: list[tuple[int, str]], threshold: float):
+        self.threshold = threshold
+        self.numbers: dict[str, int] = {}
+        self.items: list[tuple[int, np.ndarray, int]] = []  # id, words, least seeds of a copy
+        for item_id, text in items:
+            words = words_of(text)
+            code = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int64)
+            if len(words) < MIN_WORDS:
+                continue
+            self.items.append((item_id, code, self.least_pairs(len(code))))
+        common = Counter(pair for _, code, _ in self.items for pair in self.pairs(code).tolist())
+        self.seeds: dict[int, list[int]] = defaultdict(list)
+        for k, (item_id, code, least) in enumerate(self.items):
+            # The commonest pairs are no seeds, but only so many that every copy still has some.
+            ranked = sorted(self.pairs(code).tolist(), key=lambda pair: (common[pair], pair))
+            left_out = (least - 1) // 2
+            for pair in set(ranked[: len(ranked) - left_out]):
+                self.seeds[pair].append(k)
+            self.items[k] = item_id, code, least - left_out
+
+    @staticmethod
+    def pairs(code: np.ndarray) -> np.ndarray:
+        """A number for each two neighbouring words; negative if one of them is in no item."""
+        first, second = code[:-1], code[1:]
+        return np.where((first < 0) | (second < 0), -1, (first << 32) | second)
+
+    def most_edits(self, length: int) -> int:
+        """Changed, missing and added words with which a copy can still reach the threshold."""
+        return math.floor((1 - self.threshold) * length * MATCH / -max(MISMATCH, GAP) + 1e-9)
+
+    def least_pairs(self, length: int) -> int:
+        """Pairs that such a copy keeps: each edit parts at most one more."""
+        return max(1, length - 1 - self.most_edits(length))
+
+    def passages(self, at: list[int], least: int, length: int) -> list[list[int]]:
+        """First word and word after the last of all places that can hold a copy; they do not overlap.
+
+        ``at`` has the places of the item's seeds in order.
+        """
+        reach = length + self.most_edits(length)
+        out: list[list[int]] = []
+        for first, last in zip(at, at[least - 1 :]):
+            if last - first >= reach:
+                continue
+            start, end = max(0, last + 2 - reach), first + reach
+            if out and start <= out[-1][1]:
+                out[-1][1] = end
+            else:
+                out.append([start, end])
+        return out
+
+    def matches(self, text: str | None) -> list[tuple[int, float]]:
         """Items that the text contains, with their alignment scores."""
         words = words_of(text)
-        found = self.hits(words)
-        if not found:
-            return []
-        places: dict[int, set[int]] = defaultdict(set)
-        for at, gram in enumerate(zip(*(words[i:] for i in range(self.n)))):
-            if gram in found:
-                for item_id, offset in self.seeds[gram]:
-                    places[item_id].add(at - offset)
-        numbers: dict[str, int] = {}
-        coded = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+        code = np.fromiter((self.numbers.get(w, -1) for w in words), np.int64, len(words))
         out = []
-        for item_id, starts in sorted(places.items()):
-            item = self.items[item_id]
-            code = np.fromiter((numbers.get(w, -1) for w in item), np.int64, len(item))
-            margin, best, done = 4 + len(item) // 3, 0.0, -1
-            for start in sorted(starts):
-                if start <= done:  # within the passage aligned before
-                    continue
-                done = start + margin // 2
-                passage = coded[max(0, start - margin) : start + len(item) + 2 * margin]
-                best = max(best, align(code, passage))
-                if best >= 0.999:
-                    break
-            if best >= threshold:
+        pairs = self.pairs(code)
+        known = np.flatnonzero(pairs >= 0)
+        places: dict[int, list[int]] = defaultdict(list)
+        for at, pair in zip(known.tolist(), pairs[known].tolist()):
+            for k in self.seeds.get(pair, ()):
+                places[k].append(at)
+        for k, at in places.items():
+            item_id, item, least = self.items[k]
+            if len(at) < least:
+                continue
+            best = max((align(item, code[a:b]) for a, b in self.passages(at, least, len(item))), default=0.0)
+            if best >= self.threshold:
                 out.append((item_id, best))
         return out
 
@@ -114,38 +138,26 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def contaminated(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, seed_words: int = 3, stretch: int = 6
-) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, score``, one row for each pair.
 
-    ``score`` is the alignment score as a share of an exact copy's. How rare an
-    n-gram is comes from its document count over all of ``docs``; each stretch of
-    an item keeps a seed however common its n-grams are. Items of fewer than
-    ``MIN_WORDS`` words and null or empty texts match nothing. The benchmark is shipped to the workers in
-    blocks of about ``BLOCK_CHARS``. Repeated rows of ``docs`` give one result.
+    ``score`` is the alignment score as a share of an exact copy's. Items of fewer
+    than ``MIN_WORDS`` words and null or empty texts match nothing. A copy without two neighbouring
+    words of the item is not found; from a threshold of 0.6 on, that takes an item
+    of five words with another word put into each gap. The benchmark is shipped to
+    the workers in blocks of about ``BLOCK_CHARS``. Repeated rows of ``docs`` give
+    one result.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, score double"
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     found = spark.createDataFrame([], schema)
     for block in benchmark_blocks(benchmark):
-        every = spark.sparkContext.broadcast(SeedIndex(block, seed_words, stretch))
-
-        def count(rows: Iterator[tuple], every=every) -> Iterator[tuple]:
-            seen: Counter = Counter()
-            for (text,) in rows:
-                seen.update(every.value.hits(words_of(text)))
-            yield from ((" ".join(g), n) for g, n in seen.items())
-
-        counted = map_rows(texts.select("text"), count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        # At most one row for each n-gram of the block.
-        counts = Counter({tuple(r["gram"].split(" ")): r["n"] for r in counted.collect()})
-        rare = spark.sparkContext.broadcast(SeedIndex(block, seed_words, stretch, counts))
+        index = spark.sparkContext.broadcast(BenchmarkIndex(block, threshold))
 
-        def seek(rows: Iterator[tuple], rare=rare) -> Iterator[tuple]:
+        def seek(rows: Iterator[tuple], index=index) -> Iterator[tuple]:
             for doc_id, text in rows:
-                yield from ((doc_id, item_id, score) for item_id, score in rare.value.matches(text, threshold))
+                yield from ((doc_id, item_id, score) for item_id, score in index.value.matches(text))
 
         found = found.union(map_rows(texts, seek, schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))

@@ -315,6 +315,15 @@ def test_copies_and_edited_copies_are_found(spark, odd_docs):
     assert decontaminate.contaminated(odd_docs, bench.limit(0)).count() == 0
 
 
+def test_a_single_copy_with_evenly_spaced_edits_is_found(spark):
+    item = [f"w{i}" for i in range(24)]
+    edited = [f"new{i}" if i % 8 == 7 else w for i, w in enumerate(item)]
+    padded = [x for i, w in enumerate(item) for x in ([w, f"more{i}"] if i % 2 else [w])]
+    docs = docs_frame(spark, [(1, " ".join(["before", *edited, "after"])), (2, " ".join(padded)), (3, " ".join(item[:12]))])
+    got = decontaminate.contaminated(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in got.collect()} == {1, 2}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(10)
     for _ in range(50):
