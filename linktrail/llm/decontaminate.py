@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from linktrail.llm.arrow import map_rows
 
-WORD = re.compile(r"[^\W_]+")
+# Scripts without spaces between words: Thai to Burmese, Khmer, kana, Han. Each character counts as a word.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
-# Items of fewer words occur by chance, so they say nothing about a document.
+# Items of fewer words match only word for word: a part of them says nothing about a document.
 MIN_WORDS = 5
 
 # Characters of benchmark text held by each worker at once; more takes more passes.
@@ -50,18 +52,22 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
 
 
 class BenchmarkIndex:
-    """Benchmark items by their pairs of neighbouring words."""
+    """Benchmark items by their pairs of neighbouring words, and short items by all their words."""
 
     def __init__(self, items: list[tuple[int, str]], threshold: float):
         self.threshold = threshold
         self.numbers: dict[str, int] = {}
+        self.short: dict[int, dict[tuple, list[int]]] = defaultdict(lambda: defaultdict(list))
         self.items: list[tuple[int, np.ndarray, int]] = []  # id, words, least seeds of a copy
         for item_id, text in items:
             words = words_of(text)
             code = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int64)
             if len(words) < MIN_WORDS:
+                if words:
+                    self.short[len(words)][tuple(code.tolist())].append(item_id)
                 continue
             self.items.append((item_id, code, self.least_pairs(len(code))))
+        self.short = {n: dict(found) for n, found in self.short.items()}
         common = Counter(pair for _, code, _ in self.items for pair in self.pairs(code).tolist())
         self.seeds: dict[int, list[int]] = defaultdict(list)
         for k, (item_id, code, least) in enumerate(self.items):
@@ -108,6 +114,9 @@ class BenchmarkIndex:
         words = words_of(text)
         code = np.fromiter((self.numbers.get(w, -1) for w in words), np.int64, len(words))
         out = []
+        for n, items in self.short.items():
+            for found in items.keys() & set(zip(*(code[i:].tolist() for i in range(n)))):
+                out += [(item_id, 1.0) for item_id in items[found]]
         pairs = self.pairs(code)
         known = np.flatnonzero(pairs >= 0)
         places: dict[int, list[int]] = defaultdict(list)
@@ -142,7 +151,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6)
     """Documents that hold a benchmark item: ``doc_id, item_id, score``, one row for each pair.
 
     ``score`` is the alignment score as a share of an exact copy's. Items of fewer
-    than ``MIN_WORDS`` words and null or empty texts match nothing. A copy without two neighbouring
+    than ``MIN_WORDS`` words match where all their words follow one another. Null
+    texts and texts without words match nothing. A copy without two neighbouring
     words of the item is not found; from a threshold of 0.6 on, that takes an item
     of five words with another word put into each gap. The benchmark is shipped to
     the workers in blocks of about ``BLOCK_CHARS``. Repeated rows of ``docs`` give

@@ -324,6 +324,13 @@ def test_a_single_copy_with_evenly_spaced_edits_is_found(spark):
     assert {r["doc_id"] for r in got.collect()} == {1, 2}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "植物通过什么过程制造养分？"), (2, "日本の首都はどこですか"), (3, "Who wrote Faust?")]
+    texts = ["他问：植物通过什么过程制造养分？没人回答。", "問題：日本の首都はどこですか。", "So who wrote 'Faust'?", "Faust wrote: who?", "今天天气很好。"]
+    got = decontaminate.contaminated(docs_frame(spark, list(enumerate(texts, 1))), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(10)
     for _ in range(50):
