@@ -4,7 +4,8 @@ A surrogate depends on a secret key and on the entity alone, so one person,
 number or address gets one surrogate throughout the corpus. Letters stay letters
 of the same script and kind, digits stay digits, given names keep their gender.
 Surrogates that two entities share, or that are themselves in the corpus, are
-drawn again until all are distinct.
+drawn again until all are distinct. A name found once in a text is replaced
+wherever one of its parts stands alone in that text.
 """
 
 from __future__ import annotations
@@ -17,15 +18,28 @@ from linktrail.session import work_dir
 # Common given names: gender and script of a surrogate follow the name's list.
 GIVEN_NAMES = {
     "female latin": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Sarah Nancy Margaret Emily Anna "
-    "Laura Julia Sophie Claire Camille Ingrid Ursula Sabine Carmen Lucia Isabel Pilar",
+    "Laura Julia Sophie Claire Camille Ingrid Ursula Sabine Carmen Lucia Isabel Pilar Lisa Betty Sandra Ashley Kimberly "
+    "Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda "
+    "Pamela Nicole Helen Samantha Katherine Christine Rachel Carolyn Janet Maria Catherine Heather Diane Olivia Emma "
+    "Hannah Megan Andrea Monika Petra Heike Birgit Katharina Johanna Marie Nathalie Isabelle Sylvie Ana Teresa Elena",
     "male latin": "James Robert John Michael David William Richard Joseph Thomas Charles Daniel Matthew Peter Paul Hans "
-    "Klaus Wolfgang Pierre Jacques Antoine Carlos Javier Miguel Pablo",
+    "Klaus Wolfgang Pierre Jacques Antoine Carlos Javier Miguel Pablo Kevin Brian George Edward Ronald Timothy Jason "
+    "Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Steven Larry Justin Scott Brandon Benjamin Samuel Gregory "
+    "Alexander Patrick Jack Dennis Jerry Tyler Aaron Adam Nathan Henry Douglas Kenneth Andrew Anthony Donald Mark Tom "
+    "Jürgen Stefan Andreas Martin Markus Jean Michel Philippe Nicolas José Juan Luis Antonio Manuel Francisco",
     "female cyrillic": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина",
     "male cyrillic": "Александр Сергей Дмитрий Андрей Алексей Иван Михаил Николай Владимир",
 }
 TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora)\.?"
-CAPITALISED = r"\p{Lu}[\p{Ll}'’-]*+"
 GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
+START = r"(?<![\p{L}\p{N}])"
+# A part of a name that can stand alone; single letters cannot.
+NAME_WORD = START + r"\p{Lu}[\p{L}\p{M}]++"
+# Words that begin a sentence or a heading's next part, not a name.
+NO_NAME = r"(?!(?:The|And|Of|In|On|At|For|To|With|From|By|Is|Was|Has|He|She|It|They|We|You|But|Or|An|As|If|This|That|When|Der|Die|Das|Und|Er|Sie|Le|Les|Et|El|Los|Y)(?!\p{L}))"
+CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+PARTICLE = r"(?:von|van|vom|zu|de|del|della|der|den|di|da|dos|du|la|le|al|bin|ben|ibn) "
+NEXT_NAMES = rf"(?: (?:{PARTICLE}){{0,3}}+{NO_NAME}(?:\p{{Lu}}\.(?= \p{{Lu}})|{CAPITALISED}))"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]"
 
 PATTERNS = (
@@ -36,19 +50,19 @@ PATTERNS = (
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # phone with country code
     r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",  # phone without
     r"\d{3}-\d{2}-\d{4}(?!\d)",  # social security number
-    rf"{TITLES} {CAPITALISED}(?: {CAPITALISED})?",
-    rf"(?:{GIVEN}) {CAPITALISED}",
+    rf"{TITLES}(?: {TITLES}(?= ))*+{NEXT_NAMES}++",
+    rf"(?:{GIVEN})(?:-{CAPITALISED})?{NEXT_NAMES}++",
 )
 # An entity starts where no word or number is under way. What its first character
 # can be comes first, which spares most attempts.
 PERSONAL = (
-    r"(?<![\p{L}\p{N}])(?:(?=[\d+(])(?:" + "|".join(PATTERNS[2:7]) + r")|(?=\p{Lu})(?:" + "|".join(PATTERNS[7:]) + ")|"
+    START + r"(?:(?=[\d+(])(?:" + "|".join(PATTERNS[2:7]) + r")|(?=\p{Lu})(?:" + "|".join(PATTERNS[7:]) + ")|"
     r"(?=[aApPsStT])" + PATTERNS[1] + "|" + PATTERNS[0] + ")"
 )
 # Cheap signs, at least one of which is in every text with an entity.
 SIGNS = (
     r"[0-9][0-9 ().-]{5}",
-    r"(?=[A-ZÀ-ÞА-Я])(?:" + TITLES + "|" + GIVEN + r") \p{Lu}",
+    r"(?=[A-ZÀ-ÞА-Я])(?:" + TITLES + "|(?:" + GIVEN + rf")(?:-{CAPITALISED})?) (?:{PARTICLE}|\p{{Lu}})",
     r"[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8}",
 )
 
@@ -63,6 +77,14 @@ KINDS = (
     "бвгджзклмнпрстфхцчшщ",
     "АЕИОУЭЮЯ",
     "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "äöüáéíóúàèìòùâêîôûëïãõåæøœ",
+    "çñßšžčřłśćńźżýğş",
+    "ÄÖÜÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛËÏÃÕÅÆØŒ",
+    "ÇÑŠŽČŘŁŚĆŃŹŻÝĞŞ",
+    "αεηιουωάέήίόύώ",
+    "βγδζθκλμνξπρσςτφχψ",
+    "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ",
+    "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
 
 
@@ -78,17 +100,36 @@ def kind_of(entity: Column) -> Column:
 
 
 def canonical_form(entity: Column, kind: Column) -> Column:
-    """What all spellings of one entity share: a number's digits, a person's surname."""
+    """What all spellings of one entity share: a number's digits, a name in small letters."""
     digits = F.regexp_replace(entity, r"\D", "")
     return (
         F.when(kind == "secret", F.regexp_extract(entity, "[A-Za-z0-9+/_-]+$", 0))
         .when(kind == "email", F.lower(entity))
         .when(kind == "number", F.regexp_replace(digits, r"^1(?=\d{10}$)", ""))
-        .when(kind == "name", F.lower(F.substring_index(entity, " ", -1)))
+        .when(kind == "name", F.lower(entity))
         .otherwise(entity)
     )
 
 
+def parts_of(entity: Column, kind: Column) -> Column:
+    """What is replaced on its own: each part of a name, or else the whole entity."""
+    names = F.regexp_replace(entity, rf"^(?:{TITLES} )+(?=\P{{Ll}}|{PARTICLE})", "")
+    parts = F.regexp_extract_all(names, F.lit(NAME_WORD), F.lit(0))
+    return F.when((kind == "name") & (F.size(parts) > 0), parts).otherwise(F.array(entity))
+
+
+def renamed(text: Column, names: Column) -> Column:
+    """``text`` with each word that is a key of ``names`` replaced by its value, also in capitals."""
+
+    def new(word: Column) -> Column:
+        in_capitals = F.when(word == F.upper(word), F.upper(F.try_element_at(names, F.initcap(word))))
+        return F.coalesce(F.try_element_at(names, word), in_capitals, word, F.lit(""))
+
+    words = F.regexp_extract_all(text, F.lit(NAME_WORD), F.lit(0))
+    mended = F.zip_with(F.split(text, NAME_WORD, -1), words, lambda a, b: F.concat(a, new(b)))
+    return F.when(F.size(names) > 0, F.array_join(mended, "")).otherwise(text)
+
+
 def swapped(text: Column, seed: Column) -> Column:
     """Each letter and digit replaced by one of its kind, chosen by the seed and its place."""
 
@@ -177,21 +218,18 @@ def written_like(key: str) -> Column:
         kept = F.length(F.regexp_replace(entity, r"\D", "")) - F.length(surrogate)  # a country code
         return F.when(c.rlike(r"\d") & (before > kept), F.substring(surrogate, before - kept, F.lit(1))).otherwise(c)
 
-    title = F.regexp_extract(entity, rf"^{TITLES} (?=\p{{Lu}})", 0)
-    names = F.substring(entity, F.length(title) + 1, F.length(entity))
-    given = F.when(F.instr(names, " ") > 0, F.substring_index(names, " ", 1))
-    renamed = swapped(given, F.sha2(F.concat(F.lit(key), given), 256))
+    capital = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.substring(surrogate, F.lit(2), F.length(surrogate)))
+    name = F.when((F.length(entity) > 1) & (entity == F.upper(entity)), F.upper(surrogate)).otherwise(capital)
     for pool in (p.split() for p in GIVEN_NAMES.values()):
         listed = F.array(*map(F.lit, pool))
         # One step for the whole list keeps different names different.
         step = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(pool) - 1)) + 1
-        place = F.pmod(F.array_position(listed, given) - 1 + step, F.lit(len(pool))) + 1
-        renamed = F.when(F.array_contains(listed, given), F.element_at(listed, place.cast("int"))).otherwise(renamed)
-    surname = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.substring(surrogate, F.lit(2), F.length(surrogate)))
+        place = F.pmod(F.array_position(listed, entity) - 1 + step, F.lit(len(pool))) + 1
+        name = F.when(F.array_contains(listed, entity), F.element_at(listed, place.cast("int"))).otherwise(name)
     return (
         F.when(kind == "number", F.array_join(F.transform(F.split(entity, ""), digit), ""))
         .when(kind == "secret", F.concat(F.substring(entity, F.lit(1), F.length(entity) - F.length("canonical")), surrogate))
-        .when(kind == "name", F.concat(title, F.coalesce(F.concat(renamed, F.lit(" ")), F.lit("")), surname))
+        .when(kind == "name", name)
         .otherwise(surrogate)
     )
 
@@ -200,7 +238,8 @@ def replace_personal_data(docs: DataFrame, key: str, count_column: str | None =
     """``docs`` with every entity in ``text`` replaced; all other columns and all rows stay.
 
     ``key`` is the secret that surrogates depend on. Null texts stay null. With
-    ``count_column``, a column of that name tells how many entities were replaced.
+    ``count_column``, a column of that name tells how many entities were replaced;
+    parts of a name that stand alone elsewhere in the text are not counted again.
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"))
@@ -216,21 +255,29 @@ def replace_personal_data(docs: DataFrame, key: str, count_column: str | None =
         rows.where(likely)
         .select("row", F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)).alias("found"))
         .where(F.size("found") > 0)
-        .select(row_id.alias("row_id"), F.posexplode("found").alias("at", "entity"))
-        .withColumn("kind", kind_of(F.col("entity")))
+        .select(row_id.alias("row_id"), F.posexplode("found").alias("at", "whole"))
+        .withColumn("kind", kind_of(F.col("whole")))
+        .withColumn("entity", F.explode(parts_of(F.col("whole"), F.col("kind"))))
         .withColumn("canonical", canonical_form(F.col("entity"), F.col("kind")))
         .write.parquet(path)
     )
     found = spark.read.parquet(path)
     surrogates = distinct_surrogates(found.select("kind", "canonical").distinct(), key)
+    is_name, value = F.col("kind") == "name", written_like(key)
+    part = F.struct("at", F.when(is_name, F.col("whole")).alias("name"), F.when(~is_name, F.col("value")).alias("value"))
     values = (
         found.join(surrogates, ["kind", "canonical"])
-        .select("row_id", F.struct("at", written_like(key).alias("value")).alias("part"))
+        .withColumn("value", value)
+        .select("row_id", part.alias("part"), F.when(is_name, F.struct("entity", "value")).alias("name"))
         .groupBy("row_id")
-        .agg(F.sort_array(F.collect_set("part")).alias("parts"))
+        .agg(F.sort_array(F.collect_set("part")).alias("parts"), F.map_from_entries(F.collect_set("name")).alias("names"))
     )
     pieces = F.split(text, PERSONAL, -1)
-    mended = F.zip_with(pieces, F.col("parts.value"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    mended = F.zip_with(
+        pieces,
+        F.col("parts"),
+        lambda a, b: F.concat(renamed(F.concat(a, F.coalesce(b["name"], F.lit(""))), F.col("names")), F.coalesce(b["value"], F.lit(""))),
+    )
     changed = rows.where(holds).withColumn("row_id", row_id).join(values, "row_id")
     changed = changed.select(
         F.col("row").withField("text", F.array_join(mended, "")).alias("row"), F.size("parts").alias("count")

@@ -210,6 +210,22 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_format(spark, odd_do
     assert privacy.replace_personal_data(odd_docs.limit(0), "key").count() == 0
 
 
+def test_whole_names_and_their_later_mentions_are_replaced(spark):
+    # People made up for the test.
+    rows = [
+        (1, "Dr. Anna Maria Schmidt met Mary Ann Smith-Jones. Later Schmidt left, and Jones's friend Ann stayed."),
+        (2, "Ursula Klein came. Klein said so, KLEIN did, and a klein thing. Prof. Dr. O'Brien and Peter van Dyk agreed."),
+        (3, "Kevin Smith wrote to Mr. Garcia Lopez. The Garcia house is old."),
+        (4, "Klein Schmidt Garcia"),
+    ]
+    got = {r["doc_id"]: r["text"] for r in privacy.replace_personal_data(docs_frame(spark, rows), "key").collect()}
+    for name in ("Anna", "Maria", "Schmidt", "Mary", "Ann ", "Smith", "Jones", "Ursula", "Klein", "KLEIN", "Brien", "Dyk", "Kevin", "Garcia", "Lopez"):
+        assert not any(name in got[i] for i in (1, 2, 3)), (name, got)
+    surname = got[2].split()[1]
+    assert f"{surname} said so, {surname.upper()} did, and a klein thing." in got[2]
+    assert got[3].split(". The ")[1] == got[3].split("Mr. ")[1].split()[0] + " house is old." and got[4] == rows[3][1]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     short = spark.createDataFrame([("name", a + b) for a in "bcdfgh" for b in "aeiou"], "kind string, canonical string")
     got = privacy.distinct_surrogates(short, "key").collect()
