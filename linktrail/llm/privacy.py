@@ -32,7 +32,9 @@ GIVEN_NAMES = {
 }
 TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora)\.?"
 GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-START = r"(?<![\p{L}\p{N}])"
+# Scripts whose words are written without a space before a foreign word or number.
+JOINED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+START = rf"(?<![\p{{L}}\p{{N}}&&[^{JOINED}]])"
 # A part of a name that can stand alone; single letters cannot.
 NAME_WORD = START + r"\p{Lu}[\p{L}\p{M}]++"
 # Words that begin a sentence or a heading's next part, not a name.
@@ -42,8 +44,11 @@ PARTICLE = r"(?:von|van|vom|zu|de|del|della|der|den|di|da|dos|du|la|le|al|bin|be
 NEXT_NAMES = rf"(?: (?:{PARTICLE}){{0,3}}+{NO_NAME}(?:\p{{Lu}}\.(?= \p{{Lu}})|{CAPITALISED}))"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]"
 
+MAIL_TEXT = rf"[\p{{L}}\p{{M}}\p{{N}}_.%+\-&&[^{JOINED}]]"
+MAIL_HOST = rf"(?:[\p{{L}}\p{{M}}\p{{N}}_\-&&[^{JOINED}]]++|[{JOINED}]++)"
+
 PATTERNS = (
-    r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",  # mail address
+    rf"(?:{MAIL_TEXT}++|[{JOINED}]{{1,64}}+)@{MAIL_HOST}(?:\.{MAIL_HOST})+",  # mail address
     SECRET_NAME + r"""\s{0,3}["']?[A-Za-z0-9+/_-]{8,}""",
     r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",  # internet address
     r"\d(?:[ -]?\d){12,18}(?!\d)",  # payment card
@@ -173,7 +178,7 @@ def surrogate_of(key: str) -> Column:
         # Reserved names and addresses, which belong to nobody.
         F.when(
             kind == "email",
-            F.concat(swapped(F.substring_index(canonical, "@", 1), seed), longer, F.lit("@mail-"), F.substring(domain, 1, 8), F.lit(".example")),
+            F.concat(swapped(F.regexp_replace(F.substring_index(canonical, "@", 1), r"[^\x00-\x7f]", "x"), seed), longer, F.lit("@mail-"), F.substring(domain, 1, 8), F.lit(".example")),
         )
         .when(kind == "ip", F.concat_ws(".", (F.lit(240) + part(0, 16).cast("int")).cast("string"), part(1, 256), part(2, 256), part(3, 256)))
         .when((kind == "number") & (F.length(canonical) > 12), with_check_digit(swapped(canonical, seed)))

@@ -226,6 +226,15 @@ def test_whole_names_and_their_later_mentions_are_replaced(spark):
     assert got[3].split(". The ")[1] == got[3].split("Mr. ")[1].split()[0] + " house is old." and got[4] == rows[3][1]
 
 
+def test_entities_beside_other_scripts_and_with_accents_are_replaced(spark):
+    # Addresses and numbers made up for the test.
+    texts = ["联系abc@x.com谢谢", "电话+86 138 0013 8000まで", "an josé@example.com", "müller.anna@example.com", "写给张三@example.cn", "x1+49 is no number"]
+    got = {r["doc_id"]: r["text"] for r in privacy.replace_personal_data(docs_frame(spark, list(enumerate(texts))), "key").collect()}
+    assert got[0].startswith("联系") and got[0].endswith(".example谢谢") and "abc" not in got[0]
+    assert got[1].startswith("电话+") and got[1].endswith("まで") and "0013" not in got[1]
+    assert "jos" not in got[2] and "müller" not in got[3] and "anna" not in got[3] and "张三" not in got[4] and got[5] == texts[5]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     short = spark.createDataFrame([("name", a + b) for a in "bcdfgh" for b in "aeiou"], "kind string, canonical string")
     got = privacy.distinct_surrogates(short, "key").collect()
