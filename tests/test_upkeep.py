@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from builders import log_frame, post, posts_frame, responses_frame, rows, ts
 from pyspark.sql import functions as F
@@ -120,6 +120,17 @@ def test_link_rot_and_destination_in_time(spark):
     }
 
 
+def test_a_url_with_many_observations_is_not_gathered_in_one_row(spark):
+    start = ts("2026-02-01 00:00:00")
+    seen = [("http://s.example/", f"http://d{i}.example/", 200, None, None, start + timedelta(minutes=7 * i)) for i in range(300)]
+    links = [(str(i), "u", "http://s.example/", start + timedelta(minutes=i - 5)) for i in range(2200)] + [("none", "u", "http://s.example/", None)]
+    frame = spark.createDataFrame(links, "tweet_id string, user_id string, url string, posted_at timestamp")
+    got = upkeep.destinations_at_share_time(frame, log_frame(spark, seen))
+    want = {str(i): f"http://d{min(max(i - 5, 0) // 7, 299)}.example/" for i in range(2200)} | {"none": "http://d0.example/"}
+    assert {r["tweet_id"]: r["validated_url"] for r in got.collect()} == want
+    assert "collect_" not in got._jdf.queryExecution().toString()
+
+
 def test_audit_sample_does_not_depend_on_partitions(spark):
     links = spark.range(4000).selectExpr("string(id % 1500) tweet_id", "'u' user_id", "nullif('x', 'x') url", "'2026-03-01' creation_date")
     one, many = sample_links_for_audit(links.repartition(1), 0.1), sample_links_for_audit(links.repartition(13), 0.1)
