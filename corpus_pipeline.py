@@ -8,14 +8,20 @@ lost executor never sets the pipeline back by more than a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linktrail.llm import decontaminate, language, mixing, privacy, queries, simhash
 from linktrail.session import work_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and those without words."""
+    """Drop documents without a recognisable language: null texts and those without a letter.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay.
+    """
     model = language.fit_language(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(docs, model) != language.UNKNOWN)
 
 

@@ -40,3 +40,9 @@ def test_stages_drop_what_they_should_and_keep_the_columns(spark):
     assert set(kept[4]) <= set(kept[3]) and len(kept[4]) > len(kept[3])
     assert left.where("text LIKE '%mail.test.com%'").count() == 0
     assert corpus_pipeline.run(spark, folder).count() == len(kept[4])
+
+
+def test_a_corpus_without_language_labels_is_kept(spark):
+    rows = [(1, "plain words", None), (2, "слова", None), (3, None, None), (4, "12 - 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()) == [1, 2]
