@@ -87,12 +87,14 @@ class LanguageModel:
     def spans(self, words: list[str]) -> list[tuple[int, int, int]]:
         """Best spans of one language each: first word, one past the last, index of the language."""
         scores = self.matrix(words)
-        sums = np.cumsum(scores, axis=0)
-        best = int(np.argmax(sums[-1]))
-        # What other languages gain over the best one in any stretch of words.
-        # If no stretch gains the price of a switch, no switch can pay.
-        gain = sums - sums[:, best : best + 1]
-        low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
+        best = int(np.argmax(scores.sum(axis=0)))
+        # What the others together gain over the best one in any stretch of words, each
+        # word in the language that suits it. If no stretch gains the price of one
+        # switch, no switch can pay. No word scores below -30.
+        others = np.delete(scores, best, axis=1).max(axis=1, initial=-30.0)
+        gain = np.cumsum(others - scores[:, best])
+        low = np.minimum(np.minimum.accumulate(gain), 0)
+        low = np.concatenate([[0.0], low[:-1]])
         if float((gain - low).max()) <= self.penalty:
             return [(0, len(words), best)]
         return decode(scores, self.penalty)

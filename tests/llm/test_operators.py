@@ -131,6 +131,20 @@ def test_viterbi_equals_brute_force():
         assert value(path) == max(map(value, paths))
 
 
+def test_spans_are_the_best_also_where_two_other_languages_share_the_text(monkeypatch):
+    def value(scores, spans):
+        return sum(scores[a:b, k].sum() for a, b, k in spans) - 8.0 * (len(spans) - 1)
+
+    halves = np.array([[0.0, -9.0, -1.0]] * 7 + [[-9.0, 0.0, -1.0]] * 7)
+    rng = np.random.default_rng(12)
+    texts = [halves, *(-rng.exponential(2.0, size=(12, 3)) for _ in range(300)), -rng.exponential(2.0, size=(5, 1))]
+    for scores in texts:
+        model = language.LanguageModel([*"abc"][: scores.shape[1]], {}, [], {})
+        monkeypatch.setattr(model, "matrix", lambda words, scores=scores: scores)
+        assert value(scores, model.spans(["w"] * len(scores))) == pytest.approx(value(scores, language.decode(scores, 8.0)))
+    assert language.decode(halves, 8.0) == [(0, 7, 0), (7, 14, 1)]
+
+
 def test_languages_and_spans(spark, odd_docs):
     samples = {"en": "the quick brown thing that they thought with others", "de": "der schnelle braune und nicht auch zwischen ihnen", "el": "και το καλό νερό της θάλασσας"}
     rng = random.Random(6)
