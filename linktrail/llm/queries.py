@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktrail.llm import decontaminate, language, mixing, privacy, simhash, tokens, topk, toxicity, warc
+from linktrail.llm import decontaminate, jaccard, language, mixing, privacy, simhash, tokens, topk, toxicity, warc
 from linktrail.session import work_dir
 from linktrail.sources.tables import table_path
 
@@ -81,3 +81,8 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the alignment score."""
     return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.jaccard_groups(read(spark, folder, "documents"), shingle_words=3, percent=90)
