@@ -69,16 +69,18 @@ def day_range(first: str, last: str) -> list[str]:
     return [(a + timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 
-def recover(store: LinkStore) -> bool:
+def recover(store: LinkStore, moment: datetime | None = None) -> bool:
     """Rebuild the lookup if a run stopped after its log append."""
     if store.log_ahead_of_lookup():
-        store.publish_lookup(build_lookup(store.log()), max(store.log_batches()))
+        store.publish_lookup(build_lookup(store.log()), max(store.log_batches()), moment)
         return True
     return False
 
 
-def write_day_links(store: LinkStore, posts: DataFrame, day: str, write_mode: str = "replace") -> None:
-    store.write_day(extract_links(posts, day), day, write_mode)
+def write_day_links(
+    store: LinkStore, posts: DataFrame, day: str, write_mode: str = "replace", moment: datetime | None = None
+) -> None:
+    store.write_day(extract_links(posts, day), day, write_mode, moment)
 
 
 def stage_pending(store: LinkStore, day: str, work: str) -> tuple[DataFrame, int]:
@@ -129,29 +131,29 @@ def daily_run(
     check_day(day)
     spark = store.spark
     work = work_dir(spark, f"run-{day}")
-    recover(store)
+    recover(store, run_ts)
     store.ensure_tables()
-    write_day_links(store, posts, day, mode)
+    write_day_links(store, posts, day, mode, run_ts)
     count, number = expand_day(store, day, transport, run_ts, work, max_hops)
-    publish_after_batch(store, number, refresh)
+    publish_after_batch(store, number, refresh, run_ts)
     return RunSummary(day, count, label_for(day, run_ts, count))
 
 
-def publish_after_batch(store: LinkStore, number: int, refresh: str = "rebuild") -> None:
+def publish_after_batch(
+    store: LinkStore, number: int, refresh: str = "rebuild", moment: datetime | None = None
+) -> None:
     """Publish the lookup that covers log batch ``number``.
 
     With ``merge`` the current lookup, which covers every earlier batch
-    (``recover`` saw to that), takes in only the new batch's URLs; the whole
-    log is read only when there is no lookup yet.
+    (``recover`` saw to that), takes in only the new batch's URLs, and only their
+    buckets are written again; the whole log is read only when there is no lookup yet.
     """
     if refresh not in REFRESH_MODES:
         raise ValueError(f"unknown lookup refresh {refresh!r}")
-    current = store.lookup()
-    if current is None or refresh == "rebuild":
-        lookup = build_lookup(store.log())
+    if store.lookup_version() is None or refresh == "rebuild":
+        store.publish_lookup(build_lookup(store.log()), number, moment)
     else:
-        lookup = merge_into_lookup(current, store.batch(number))
-    store.publish_lookup(lookup, number)
+        store.merge_lookup(store.batch(number), merge_into_lookup, number, moment)
 
 
 def backfill_links(store: LinkStore, posts: DataFrame, first: str, last: str, write_mode: str | None = "replace") -> list[str]:

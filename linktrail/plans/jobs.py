@@ -143,8 +143,7 @@ def merge_batch_into_lookup_job(spark: SparkSession, folder: str, day: str = DEF
     pending.write.parquet(f"{work}/pending")
     staged = spark.read.schema("url string").parquet(f"{work}/pending")
     number = store.append_log(expand_urls(staged, inp.transport(), midnight_after(day), f"{work}/expand", max_hops))
-    batch = store.batch(number)
-    store.publish_lookup(K.merge_into_lookup(lookup, batch), number)
+    store.merge_lookup(store.batch(number), K.merge_into_lookup, number)
     return store.lookup()
 
 
@@ -423,10 +422,6 @@ def rerun_duplicate_days_job(spark: SparkSession, folder: str) -> DataFrame:
     return flagged
 
 
-def stored_day_counts(store: LinkStore) -> DataFrame:
-    return store.links().groupBy("creation_date").agg(F.count(F.lit(1)).alias("row_count"))
-
-
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables registered as views under their
 # names. Tests compare the jobs above with them.

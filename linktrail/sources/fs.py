@@ -6,6 +6,9 @@ stores), which a ``os``-based helper would not.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,17 +46,58 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _path(spark, src)
-    _, hdst = _path(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears whole or not at all; False if it exists already."""
+    jvm = spark.sparkContext._jvm
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    fs, hdraft = _path(spark, draft)
+    stream = fs.create(hdraft)
+    stream.write(text.encode())
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(hdraft, jvm.org.apache.hadoop.fs.Path(path), no_options)
+    except Py4JJavaError as error:
+        fs.delete(hdraft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    claim(spark, path)
+    return True
+
+
+# Files and folders that this process made, the only ones it may delete.
+_own: set[str] = set()
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Remember a path that this process is about to make, or has just made."""
+    _own.add(qualify(spark, path))
+
+
+def is_own(spark: SparkSession, path: str) -> bool:
+    """Whether this process made the path or a folder above it."""
+    whole = qualify(spark, path)
+    return any(whole == own or whole.startswith(f"{own}/") for own in _own)
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
+    """Delete a file or folder that this process made."""
+    if not is_own(spark, path):
+        raise ValueError(f"{path} was not made by this process")
     fs, hpath = _path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    fs.delete(hpath, True)
 
 
 def qualify(spark: SparkSession, path: str) -> str:

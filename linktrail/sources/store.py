@@ -2,47 +2,51 @@
 
 Layout under one root folder::
 
-    links/creation_date=<day>/part-*.parquet   link table, one folder per day
-    log/batch=<nnnnnn>/part-*.parquet          expansion log, one folder per batch
-    lookup/v=<nnnnnn>-b<k>/part-*.parquet      lookup versions, bucketed on url
-
-The link table is a catalog table partitioned by day, so one day is replaced
-with ``INSERT OVERWRITE ... PARTITION`` (which also empties a day that has no
-rows any more) and a fresh session finds every day after
-``recoverPartitions``. The log is append-only: each batch lands in a new
-folder and earlier batches are never rewritten. The lookup is written as a
-new version, bucketed on ``url`` so that the anti join against a day's URLs
-shuffles only the day's side; a version counts as published once Spark's
-commit has written its ``_SUCCESS`` marker, so readers never see a
-half-written lookup and the previous version stays readable meanwhile.
-A version is named after the last log batch it covers: a log batch above
-that number means a run stopped before publishing, and the next run rebuilds
-the lookup first.
+    links/    link table, a snapshot table with one part for each day
+    log/      expansion log, one folder ``batch=<nnnnnn>`` for each batch
+    lookup/   lookup, a snapshot table with one part for each bucket of ``url``
+    names.json  fixed table names that show the store in the catalog
+
+A write of the link table or the lookup switches to its new rows at once, and earlier
+states stay readable until they expire (see ``snapshots``). The log is append-only:
+each batch lands in a new folder and earlier batches are never rewritten. A batch
+counts once Spark's commit has written its ``_SUCCESS`` marker.
+
+The lookup's buckets are those of Spark's own bucketing, so the anti join against a
+day's URLs shuffles only the day's side, and a small batch rewrites only the buckets
+it touches. Each version notes the last log batch it covers: a batch above that number
+means a run stopped before publishing, and the next run rebuilds the lookup first.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-import uuid
+from collections.abc import Iterable
+from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktrail import schemas
 from linktrail.sources import fs
+from linktrail.sources.snapshots import Snapshot, SnapshotTable, bucket_of
 
 _BATCH = re.compile(r"^batch=(\d+)(?:-retry\d+)?$")
-_VERSION = re.compile(r"^v=(\d+)-b(\d+)(?:-retry\d+)?$")
+
 
 class LinkStore:
     """The link table, expansion log and lookup of one deployment."""
 
     def __init__(
-        self, spark: SparkSession, root: str, lookup_buckets: int | None = None, names: tuple[str, str] | None = None
+        self, spark: SparkSession, root: str, lookup_buckets: int | None = None, names: dict[str, str] | None = None
     ):
-        """``names`` are fixed table names for the log and the lookup, kept current by every write."""
+        """``names`` gives fixed table names for ``links``, ``log``, ``lookup`` or a result published beside them.
+
+        They are kept in the store, so every later writer keeps them current, whether
+        it knows them or not.
+        """
         self.spark = spark
         self.root = fs.qualify(spark, root).rstrip("/")
         self.links_path = f"{self.root}/links"
@@ -51,72 +55,108 @@ class LinkStore:
         self.buckets = lookup_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = "lt_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.links_table = f"{self.name}_links"
-        self.names = names
+        self.link_snapshots = SnapshotTable(spark, self.links_path, schemas.LINKS, "creation_date")
+        self.lookup_snapshots = SnapshotTable(spark, self.lookup_path, schemas.LOG, "bucket")
+        if names and not fs.publish_text(spark, f"{self.root}/names.json", json.dumps(names)) and names != self.names():
+            raise ValueError(f"the store already has other names: {self.names()}")
 
-    # ------------------------------------------------------------------ links
-    def register_links(self) -> str:
-        """Create the link table if absent and discover its day partitions."""
-        fs.mkdirs(self.spark, self.links_path)
+    # ------------------------------------------------------------------ names
+    def names(self) -> dict[str, str]:
+        path = f"{self.root}/names.json"
+        return json.loads(fs.read_text(self.spark, path)) if fs.exists(self.spark, path) else {}
+
+    def publish_names(self) -> dict[str, str]:
+        """Let the fixed names show the store as it is now; every write does so.
+
+        A session whose catalog is its own calls this once to see them.
+        """
+        names = self.names()
+        if "links" in names:
+            self.link_snapshots.show_as(names["links"], self.link_snapshots.current())
+        if "log" in names:
+            self._show_log(names["log"])
+        if "lookup" in names and (version := self.lookup_snapshots.current()):
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {names['lookup']} AS "
+                f"SELECT {', '.join(schemas.LOG_COLUMNS)} FROM {self._lookup_table(version)}"
+            )
+        return names
+
+    def _show_log(self, name: str) -> None:
+        """One table for the whole log; a batch adds a partition to it."""
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LOG.fields)
+        fs.mkdirs(self.spark, self.log_path)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.links_table} "
-            "(tweet_id STRING, user_id STRING, url STRING, creation_date STRING) "
-            f"USING parquet PARTITIONED BY (creation_date) LOCATION '{self.links_path}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, batch STRING) USING parquet "
+            f"PARTITIONED BY (batch) LOCATION '{self.log_path}'"
         )
-        self.spark.catalog.recoverPartitions(self.links_table)
-        return self.links_table
+        shown = {r[0].removeprefix("batch=") for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        new = {f"{n:06d}": path for n, path in self._log_folders().items() if f"{n:06d}" not in shown}
+        if new:
+            added = " ".join(f"PARTITION (batch = '{n}') LOCATION '{path}'" for n, path in new.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+
+    def publish_result(self, kind: str, path: str) -> None:
+        """Let the fixed name for ``kind``, if the store has one, show the files at ``path``."""
+        if name := self.names().get(kind):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+    # ------------------------------------------------------------------ links
+    def register_links(self) -> str:
+        """Let the session's catalog show every stored day of the link table."""
+        return self.link_snapshots.show_as(self.links_table, self.link_snapshots.current())
 
     def links(self) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.links_table):
-            self.register_links()
-        return self.spark.table(self.links_table)
+        return self.spark.table(self.register_links()).select(*schemas.LINK_COLUMNS)
+
+    def links_as_of(self, moment: datetime) -> DataFrame:
+        """The link table as it stood at ``moment``; empty before its first write."""
+        return self.link_snapshots.read(self.link_snapshots.as_of(moment))
 
     def has_links(self) -> bool:
         return fs.exists(self.spark, self.links_path)
 
-    def _insert(self, links: DataFrame, partition: str, overwrite: bool) -> None:
-        view = f"{self.name}_incoming"
+    def _replace_days(self, links: DataFrame, days: Iterable[str], moment: datetime | None, whole: bool = False) -> Snapshot:
         ordered = links.select(*schemas.LINK_COLUMNS).repartitionByRange("creation_date", "tweet_id")
         ordered = ordered.sortWithinPartitions("creation_date", "tweet_id", "user_id", "url")
-        ordered.createOrReplaceTempView(view)
-        verb = "OVERWRITE" if overwrite else "INTO"
-        cols = "tweet_id, user_id, url" if "=" in partition else "tweet_id, user_id, url, creation_date"
-        self.spark.sql(f"INSERT {verb} TABLE {self.links_table} PARTITION ({partition}) SELECT {cols} FROM {view}")
-        self.spark.catalog.dropTempView(view)
+        snapshot = self.link_snapshots.write(ordered, days, moment, whole=whole)
+        self.register_links()
+        self.publish_names()
+        return snapshot
+
+    def write_day(self, links: DataFrame, day: str, mode: str = "replace", moment: datetime | None = None) -> None:
+        """Replace (or append to) one day's partition with ``links``."""
+        self.write_days(links, [day], mode, moment)
 
-    def write_day(self, links: DataFrame, day: str, mode: str = "replace") -> None:
-        """Replace (or append to) one day's partition with ``links``.
+    def write_days(self, links: DataFrame, days: list[str], mode: str = "replace", moment: datetime | None = None) -> None:
+        """Replace (or append to) the partitions of ``days``, all in one step.
 
-        Replacing a day that has no rows leaves an empty partition.
+        A replaced day without rows leaves an empty partition. Appending writes a day
+        anew with its old rows, so that a day is always one folder. ``moment`` is when
+        the write counts as made, for reading earlier states; now by default.
         """
-        self.links()
-        day_rows = links.where(F.col("creation_date") == day)
-        self._insert(day_rows, f"creation_date = '{day}'", overwrite=(mode != "append"))
+        wanted = links.select(*schemas.LINK_COLUMNS).where(F.col("creation_date").isin(*days))
+        if mode == "append":
+            wanted = wanted.unionByName(self.link_snapshots.read(self.link_snapshots.current(), days))
+        self._replace_days(wanted, days, moment)
 
-    def write_days(self, links: DataFrame, days: list[str], mode: str = "replace") -> None:
-        """One partitioned write for a range of days.
+    def compact(self, max_files: int = 1) -> list[str]:
+        """Rewrite the days of more than ``max_files`` files into at most so many.
 
-        In replace mode the days that received rows are overwritten
-        dynamically and the other days of ``days`` are emptied.
+        All of them switch in one step; other days are left alone. Returns the
+        compacted days. Their old files go when earlier states expire.
         """
-        self.links()
-        wanted = links.where(F.col("creation_date").isin(*days))
-        if mode == "append":
-            self._insert(wanted, "creation_date", overwrite=False)
-            return
-        # A fresh name per write: Spark keeps observed metrics by name.
-        obs = Observation(f"{self.name}-days-{uuid.uuid4().hex}")
-        tracked = wanted.observe(obs, F.collect_set("creation_date").alias("days"))
-        self._insert(tracked, "creation_date", overwrite=True)
-        try:
-            seen = set(obs.get.get("days") or [])
-        except Py4JJavaError:
-            # Adaptive execution drops the metrics of a plan it found empty at
-            # run time; ask the input again (one row per day of the range).
-            seen = {r[0] for r in wanted.select("creation_date").distinct().collect()}
-        empty = self.spark.createDataFrame([], schemas.LINKS)
-        for day in days:
-            if day not in seen:
-                self._insert(empty, f"creation_date = '{day}'", overwrite=True)
+        snapshot = self.link_snapshots.current()
+        parts = snapshot.parts if snapshot else {}
+        days = [d for d, path in parts.items() if len(fs.list_files(self.spark, f"{self.links_path}/{path}")) > max_files]
+        if not days:
+            return []
+        file = F.pmod(F.xxhash64("tweet_id"), F.lit(max_files))
+        rows = self.link_snapshots.read(snapshot, days).repartition("creation_date", file)
+        self.link_snapshots.write(rows.sortWithinPartitions("creation_date", "tweet_id", "user_id", "url"), days)
+        self.register_links()
+        self.publish_names()
+        return sorted(days)
 
     # -------------------------------------------------------------------- log
     def _log_folders(self) -> dict[int, str]:
@@ -143,7 +183,8 @@ class LinkStore:
         return self.spark.read.schema(schemas.LOG).parquet(self._log_folders()[number])
 
     def next_batch(self) -> int:
-        used = self.log_batches() + [v for v, _, _ in self._versions()]
+        covered = self.lookup_version()
+        used = self.log_batches() + ([] if covered is None else [covered])
         return max(used) + 1 if used else 0
 
     def append_log(self, batch: DataFrame, number: int | None = None) -> int:
@@ -162,118 +203,69 @@ class LinkStore:
         self.publish_names()
         return n
 
-    def publish_names(self) -> None:
-        """Point the store's fixed names at the committed log and the newest complete lookup.
-
-        Both are views, each replaced in one step. A session that did not write the
-        store calls this once to see them.
-        """
-        if self.names is None:
-            return
-        log_name, lookup_name = self.names
-        self.spark.sql(f"CREATE OR REPLACE VIEW {log_name} AS {self._select_log()}")
-        if self.lookup() is not None:
-            table = self._lookup_table(self._versions()[-1][2])
-            self.spark.sql(f"CREATE OR REPLACE VIEW {lookup_name} AS SELECT * FROM {table}")
-
-    def _select_log(self) -> str:
-        columns = ", ".join(schemas.LOG_COLUMNS)
-        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in self._log_folders().values()]
-        if not parts:
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.LOG.fields)
-            parts = [f"SELECT {nulls} WHERE false"]
-        return " UNION ALL ".join(parts)
-
     # ----------------------------------------------------------------- lookup
-    def _versions(self) -> list[tuple[int, int, str]]:
-        """Number, buckets and folder of each complete lookup version, oldest first."""
-        found = []
-        for d in fs.list_dirs(self.spark, self.lookup_path):
-            m = _VERSION.match(d)
-            if m and fs.exists(self.spark, f"{self.lookup_path}/{d}/_SUCCESS"):
-                found.append((int(m.group(1)), int(m.group(2)), d))
-        return sorted(found)
-
     def lookup_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1][0] if versions else None
+        """The last log batch that the newest lookup covers."""
+        version = self.lookup_snapshots.current()
+        return version.info["batch"] if version else None
+
+    def _lookup_table(self, version: Snapshot) -> str:
+        """A catalog table of one version, which Spark reads as buckets of ``url``."""
+        clustered = f"CLUSTERED BY (url) SORTED BY (url) INTO {version.info['buckets']} BUCKETS"
+        return self.lookup_snapshots.show_as(f"{self.name}_lookup_{version.number}", version, clustered)
+
+    def lookup(self, version: Snapshot | None = None) -> DataFrame | None:
+        """The newest published lookup, or the given version; None before the first run."""
+        version = version or self.lookup_snapshots.current()
+        if version is None:
+            return None
+        return self.spark.table(self._lookup_table(version)).select(*schemas.LOG_COLUMNS)
 
-    def _lookup_table(self, folder: str) -> str:
-        return f"{self.name}_lookup_" + re.sub(r"\W", "_", folder)
+    def publish_lookup(self, lookup: DataFrame, batch: int, moment: datetime | None = None) -> None:
+        """Publish a complete new lookup that covers the log up to ``batch``."""
+        self._write_buckets(lookup, self.buckets, [], batch, moment, whole=True)
 
-    def lookup(self) -> DataFrame | None:
-        """The newest published lookup, or None before the first run."""
-        versions = self._versions()
-        if not versions:
-            return None
-        _, buckets, folder = versions[-1]
-        table = self._lookup_table(folder)
-        if not self.spark.catalog.tableExists(table):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} (url STRING, validated_url STRING, status_code INT, "
-                "content_type STRING, content_length BIGINT, created_at TIMESTAMP) USING parquet "
-                f"CLUSTERED BY (url) SORTED BY (url) INTO {buckets} BUCKETS "
-                f"LOCATION '{self.lookup_path}/{folder}'"
-            )
-        return self.spark.table(table)
-
-    def publish_lookup(self, lookup: DataFrame, version: int) -> None:
-        """Write a complete new lookup version; it is visible once committed."""
-        folder = f"v={version:06d}-b{self.buckets}"
-        taken = [d for d in fs.list_dirs(self.spark, self.lookup_path) if d.startswith(folder)]
-        if taken:  # left by a killed write
-            folder += f"-retry{len(taken)}"
-        (
-            lookup.select(*schemas.LOG_COLUMNS)
-            .repartition(self.buckets, "url")
-            .write.bucketBy(self.buckets, "url")
-            .sortBy("url")
-            .option("path", f"{self.lookup_path}/{folder}")
-            .mode("errorifexists")
-            .saveAsTable(self._lookup_table(folder))
-        )
+    def merge_lookup(self, rows: DataFrame, merge, batch: int, moment: datetime | None = None) -> list[str]:
+        """Publish ``merge(lookup, rows)``, rewriting only the buckets that hold a URL of ``rows``.
+
+        ``merge`` may change rows of these URLs alone. Returns the rewritten buckets.
+        """
+        version = self.lookup_snapshots.current()
+        buckets = version.info["buckets"]
+        touched = [r[0] for r in rows.where("url IS NOT NULL").select(bucket_of("url", buckets)).distinct().collect()]
+        table = self.spark.table(self._lookup_table(version)).where(F.col("bucket").isin(*touched))
+        self._write_buckets(merge(table.select(*schemas.LOG_COLUMNS), rows), buckets, touched, batch, moment, whole=False)
+        return sorted(touched)
+
+    def _write_buckets(self, rows: DataFrame, buckets: int, replaced: list[str], batch: int, moment, whole: bool) -> None:
+        placed = rows.select(*schemas.LOG_COLUMNS).repartition(buckets, "url").withColumn("bucket", bucket_of("url", buckets))
+        info = {"batch": batch, "buckets": buckets}
+        self.lookup_snapshots.write(placed, replaced, moment, info, whole, (buckets, "url"))
         self.publish_names()
 
+    def expire_lookups(self, keep: int = 7) -> list[str]:
+        """Remove all but the newest ``keep`` versions and those being read; see ``SnapshotTable.expire``."""
+        before = self.lookup_snapshots.numbers()
+        left = self.lookup_snapshots.expire(keep)
+        for number in set(before) - set(self.lookup_snapshots.numbers()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}_lookup_{number}")
+        return left
+
     def log_ahead_of_lookup(self) -> bool:
         batches = self.log_batches()
         version = self.lookup_version()
         return bool(batches) and (version is None or max(batches) > version)
 
-    # ------------------------------------------------------------ compaction
-    def compact(self, max_files: int = 1) -> list[str]:
-        """Rewrite every day into at most ``max_files`` files, in one partitioned write.
-
-        The rows are first copied to a folder beside the table. Spark then writes the
-        new files to a staging folder and swaps whole days when all of them are
-        complete. Files stay in the table's own folder, where any session finds them.
-        Returns the compacted days.
-        """
-        table = self.links()
-        days = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.links_table}").collect()]
-        copy = f"{self.root}/links_before_compaction/{uuid.uuid4().hex[:12]}"
-        table.select(*schemas.LINK_COLUMNS).write.parquet(copy)
-        file = F.pmod(F.xxhash64("tweet_id"), F.lit(max_files))
-        rows = self.spark.read.schema(schemas.LINKS).parquet(copy).repartition("creation_date", file)
-        view = f"{self.name}_compacted"
-        rows.sortWithinPartitions("creation_date", "tweet_id", "user_id", "url").createOrReplaceTempView(view)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.links_table} PARTITION (creation_date) "
-            f"SELECT tweet_id, user_id, url, creation_date FROM {view}"
-        )
-        self.spark.catalog.dropTempView(view)
-        return days
-
     # ------------------------------------------------------------------ setup
-    def seed(self, links: DataFrame | None, log: DataFrame | None, build) -> None:
+    def seed(self, links: DataFrame | None, log: DataFrame | None, build, moment: datetime | None = None) -> None:
         """Start a store from an existing link table and log."""
         if links is not None:
-            self.links()
-            self._insert(links, "creation_date", overwrite=True)
+            self._replace_days(links, [], moment, whole=True)
         if log is not None:
             n = self.append_log(log, 0)
-            self.publish_lookup(build(self.log()), n)
+            self.publish_lookup(build(self.log()), n, moment)
 
     def ensure_tables(self) -> None:
         """Make sure the link table and log folder exist, even when empty."""
-        self.links()
+        self.register_links()
         fs.mkdirs(self.spark, self.log_path)

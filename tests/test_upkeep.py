@@ -27,7 +27,7 @@ def test_a_half_written_batch_and_lookup_do_not_block_the_next_run(spark):
     store = LinkStore(spark, work_dir(spark, "t-killed"))
     store.seed(None, log_frame(spark, LOG), build_lookup)
     # What killed writes leave: data without the commit marker.
-    for path in (f"{store.log_path}/batch=000001", f"{store.lookup_path}/v=000001-b{store.buckets}"):
+    for path in (f"{store.log_path}/batch=000001", f"{store.lookup_path}/write=killed/bucket=0"):
         log_frame(spark, LOG * 3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     assert store.log().count() == 1 and store.lookup_version() == 0
     posts = posts_frame(spark, [post(1, DAY, "1", [("http://b.example/", "b.example")])])
@@ -36,30 +36,6 @@ def test_a_half_written_batch_and_lookup_do_not_block_the_next_run(spark):
     assert {r["url"] for r in store.lookup().collect()} == {"http://a.example/", "http://b.example/", "http://c.example/"}
 
 
-def test_compacted_days_are_found_by_a_fresh_registration(spark):
-    root = work_dir(spark, "t-compact")
-    store = LinkStore(spark, root)
-    links = spark.createDataFrame([(str(i), "u", f"http://x.example/{i % 7}", d) for i in range(40) for d in (DAY, "2026-03-03")], schemas.LINKS)
-    store.seed(links.repartition(5), None, build_lookup)
-    store.compact(max_files=2)
-    store.write_day(links.where(F.col("tweet_id") < "2"), DAY)
-    spark.sql(f"DROP TABLE {store.links_table}")
-    found = LinkStore(spark, root).links()
-    assert found.where(F.col("creation_date") == DAY).count() == links.where("tweet_id < '2'").count() / 2
-    assert rows(found.where("creation_date = '2026-03-03'"), schemas.LINK_COLUMNS) == rows(links.where("creation_date = '2026-03-03'"))
-    assert len(fs.list_files(spark, f"{store.links_path}/creation_date=2026-03-03")) <= 2
-
-
-def test_fixed_names_follow_the_store(spark):
-    store = LinkStore(spark, work_dir(spark, "t-names"), names=("t_log", "t_lookup"))
-    store.seed(None, log_frame(spark, LOG), build_lookup)
-    assert spark.table("t_lookup").count() == 1
-    number = store.append_log(log_frame(spark, [("http://n.example/", None, None, None, None, ts("2026-03-01 00:00:00"))]))
-    assert spark.table("t_log").count() == 2 and spark.table("t_lookup").count() == 1
-    store.publish_lookup(build_lookup(store.log()), number)
-    assert spark.table("t_lookup").count() == 2
-
-
 def test_late_links_arrive_once_and_a_second_pass_changes_nothing(spark):
     late = post(2, DAY, "2", [("http://b.example/", "b.example")], received="2026-03-05 00:00:00")
     posts = posts_frame(spark, [post(1, DAY, "1", [("http://a.example/", "a.example")]), late])
