@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from linktrail import schemas
 from linktrail.functions import urls as U
 from linktrail.operators.probe import ResponseTable, absolute_responses, probe_urls
+from linktrail.operators.redirect_index import RedirectIndex
 
 DEFAULT_MAX_HOPS = 10
 
@@ -96,17 +97,19 @@ def expand_urls(
 
 
 def resolved_chains(transport: ResponseTable, work_path: str, max_hops: int) -> DataFrame:
-    """``_start, _path, _dest`` of every recorded chain that ends, computed at the first call."""
-    spark = transport.responses.sparkSession
+    """``_start, _path, _dest`` of every recorded chain that ends.
+
+    They come from the transport's index, which is first brought up to date: only
+    chains that meet a new or changed answer are resolved.
+    """
     if max_hops not in transport.chains:
         responses = transport.responses.where(U.is_probed_scheme("url"))
-        ends = _double_pointers(responses, work_path, max_hops, carry_path=True)
-        path = f"{work_path}-chains"
-        ends.where(F.col("state") == DONE).select(
-            F.col("url").alias("_start"), F.concat("seg", F.array("ptr")).alias("_path"), F.col("ptr").alias("_dest")
-        ).write.parquet(path)
-        transport.chains[max_hops] = path
-    return spark.read.parquet(transport.chains[max_hops])
+        index = RedirectIndex(responses.sparkSession, transport.index_root or f"{work_path}-index", max_hops)
+        index.update(responses, complete=True)
+        transport.chains[max_hops] = index.entries().where("destination IS NOT NULL").select(
+            F.col("url").alias("_start"), F.col("path").alias("_path"), F.col("destination").alias("_dest")
+        )
+    return transport.chains[max_hops]
 
 
 def expand_recorded(
@@ -118,8 +121,8 @@ def expand_recorded(
 ) -> DataFrame:
     """``expand_urls`` over a table of recorded answers, unique on ``url``.
 
-    The chains of all answers are resolved once for each table and kept, so later
-    runs with the same transport only join their pending links.
+    The chains of all answers come from an index that later runs use again, so that
+    they only join their pending links.
 
     The records are written under ``work_path`` before they are returned, so
     a caller that appends them to the log and reads them again sees the same

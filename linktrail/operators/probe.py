@@ -41,10 +41,12 @@ class ResponseTable:
 
     live = False
 
-    def __init__(self, responses: DataFrame):
+    def __init__(self, responses: DataFrame, index_root: str | None = None):
+        """``index_root`` is where an index of all chains is kept between runs."""
         self.responses = responses.select(*schemas.RESPONSE_COLUMNS)
-        # Where the chains of all answers are stored, by the most redirects followed.
-        self.chains: dict[int, str] = {}
+        self.index_root = index_root
+        # The chains of all answers, by the most redirects followed.
+        self.chains: dict[int, DataFrame] = {}
 
     def answers(self, urls: DataFrame) -> DataFrame:
         asked = urls.select("url").where(U.is_probed_scheme("url"))

@@ -10,6 +10,7 @@ table and log, and return the table that the job produces.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from linktrail.operators.expand import DEFAULT_MAX_HOPS, expand_urls, hops_to_de
 from linktrail.operators.graph import redirect_components
 from linktrail.operators.probe import ResponseTable, probe_urls
 from linktrail.plans import daily as run
-from linktrail.session import configure, work_dir
+from linktrail.session import configure, kept_dir, work_dir
 from linktrail.sources import csv_layout
 from linktrail.sources import tables as T
 from linktrail.sources.store import LinkStore
@@ -62,7 +63,8 @@ class Inputs:
         return T.read_responses(self.spark, T.table_path(self.folder, "http_responses"))
 
     def transport(self) -> ResponseTable:
-        return ResponseTable(self.responses())
+        source = hashlib.sha1(T.table_path(self.folder, "http_responses").encode()).hexdigest()[:12]
+        return ResponseTable(self.responses(), kept_dir(self.spark, f"redirects-{source}"))
 
     def run_requests(self) -> DataFrame:
         return T.read_run_requests(self.spark, T.table_path(self.folder, "run_requests"))

@@ -35,7 +35,9 @@ from linktrail.plans.jobs import (
     STREAM_LAST_DAY,
     Inputs,
 )
-from linktrail.session import work_dir
+from linktrail.session import kept_dir, work_dir
+from linktrail.sources import fs
+from linktrail.sources import tables as T
 
 # Share of all links a host must carry to be reported as a top host, and the
 # lower share a candidate host must reach in the frequent-items pass.
@@ -61,12 +63,20 @@ def ratio(num, den) -> Column:
 
 
 def stream_lookup(inp: Inputs, first: str = STREAM_FIRST_DAY, last: str = STREAM_LAST_DAY) -> DataFrame:
-    """The lookup after daily runs of ``first`` to ``last`` from the stored log."""
-    work = work_dir(inp.spark, "stream-lookup")
-    lookup = replay_lookup(inp.posts(), inp.expansion_log(), inp.transport(), first, last, work)
-    path = f"{work}/lookup"
-    lookup.write.parquet(path)
-    return inp.spark.read.schema(K.LOOKUP_SCHEMA).parquet(path)
+    """The lookup after daily runs of ``first`` to ``last`` from the stored log.
+
+    It is computed once for each state of the input files and kept for later reports.
+    """
+    spark = inp.spark
+    state = fs.fingerprint(spark, *(T.table_path(inp.folder, t) for t in ("posts", "expansion_log", "http_responses")))
+    note = kept_dir(spark, f"lookup-{first}-{last}-{state}")
+    path = fs.read_text(spark, note) if fs.exists(spark, note) else ""
+    if not path or not fs.exists(spark, f"{path}/_SUCCESS"):
+        work = work_dir(spark, "stream-lookup")
+        path = f"{work}/lookup"
+        replay_lookup(inp.posts(), inp.expansion_log(), inp.transport(), first, last, work).write.parquet(path)
+        fs.publish_text(spark, note, path)
+    return spark.read.schema(K.LOOKUP_SCHEMA).parquet(path)
 
 
 def url_shares(links: DataFrame, *keys: str) -> DataFrame:

@@ -70,3 +70,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's files."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_dir(spark: SparkSession, label: str) -> str:
+    """A folder for what later sessions can use again, under ``spark.checkpoint.dir``.
+
+    Without that setting it lasts as long as the session's own folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/linktrail-kept/{label}"

@@ -6,6 +6,7 @@ stores), which a ``os``-based helper would not.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -46,6 +47,20 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of names, sizes and change times of all files under the paths."""
+    held = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _path(spark, path)
+        files = fs.listFiles(hpath, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        held.update("\n".join([path, *sorted(found), ""]).encode())
+    return held.hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _path(spark, path)
     stream = fs.open(hpath)

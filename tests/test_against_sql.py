@@ -9,9 +9,9 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from linktrail.plans import jobs, reports
+from linktrail.plans import jobs, reports, upkeep, versions
 
-TABLES = ["posts", "posts_raw", "link_history", "http_responses", "expansion_log", "run_requests"]
+TABLES = ["posts", "posts_raw", "link_history", "http_responses", "expansion_log", "run_requests", "http_responses_later"]
 
 # Jobs whose result the statement ``<NAME>_SQL`` of the jobs module states.
 WITH_SQL = [
@@ -59,6 +59,7 @@ def duck(folder: str):
 
 
 CASES = [(jobs, n) for n in WITH_SQL] + [(reports, n) for n in REPORTS_WITH_SQL]
+CASES += [(upkeep, "update_redirect_index"), (versions, "link_table_as_of")]
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
