@@ -18,14 +18,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linktrail import schemas
 from linktrail.functions import urls as U
-from linktrail.operators.probe import ResponseTable, absolute_responses, probe_urls
+from linktrail.operators.probe import ResponseTable, absolute_responses, journal_of, probe_urls
 from linktrail.operators.redirect_index import RedirectIndex
+from linktrail.sources import fs
+from linktrail.sources.journal import count_requests
 
 DEFAULT_MAX_HOPS = 10
 
@@ -52,14 +54,14 @@ ROUND = T.StructType(
 OPEN, DONE, FAILED = "open", "done", "failed"
 
 
-def _answers_for(frontier: DataFrame, transport, work_path: str, r: int) -> DataFrame:
+def answers_for(frontier: DataFrame, transport, work_path: str) -> DataFrame:
     """Answers for the frontier's current URLs, each URL asked once per run."""
     if not transport.live:
         return transport.responses
     spark = frontier.sparkSession
     store = f"{work_path}/responses"
     wanted = frontier.select(F.col("cur").alias("url")).distinct()
-    if r > 0:
+    if fs.exists(spark, store):  # by an earlier round, or by an attempt that stopped
         known = spark.read.schema(schemas.RESPONSES).parquet(store).select("url")
         wanted = wanted.join(known, "url", "left_anti")
     probe_urls(wanted, transport, store)
@@ -67,6 +69,17 @@ def _answers_for(frontier: DataFrame, transport, work_path: str, r: int) -> Data
     return spark.read.schema(schemas.RESPONSES).parquet(store).where(F.col("status_code").isNotNull())
 
 
+def request_record(spark: SparkSession, work_path: str) -> DataFrame:
+    """``url, requests, status_code`` of every address that a live expansion under ``work_path`` needed."""
+    store = f"{work_path}/responses"
+    needed = spark.read.schema(ROUND).parquet(f"{work_path}/rounds").select(F.col("dest").alias("url")).distinct()
+    answers = spark.read.schema(schemas.RESPONSES).parquet(store).select("url", "status_code")
+    counts = count_requests(spark, journal_of(store))
+    return needed.join(counts, "url", "left").join(answers, "url", "left").select(
+        "url", F.coalesce("requests", F.lit(0)).alias("requests"), "status_code"
+    )
+
+
 def _stamp(pending: DataFrame, run_ts: datetime):
     return F.col("created_at") if "created_at" in pending.columns else F.lit(run_ts).cast("timestamp")
 
@@ -173,7 +186,7 @@ def walk_urls(
         stamp.alias("stamp"),
     )
     for r in range(max_hops + 1):
-        answers = _answers_for(frontier, transport, work_path, r).select(
+        answers = answers_for(frontier, transport, work_path).select(
             F.col("url").alias("_url"),
             F.col("status_code").alias("_status"),
             F.col("location").alias("_location"),

@@ -115,9 +115,14 @@ def daily_run(
     max_hops: int = DEFAULT_MAX_HOPS,
     write_mode: str | None = "replace",
     refresh: str = "rebuild",
+    work: str | None = None,
 ) -> RunSummary:
     """Advance the link table, log and lookup by one day.
 
+    ``work`` is the run's own folder, a new one by default. A run that stopped is
+    finished by another one with the same folder, which asks the web only for what
+    the first had not asked yet.
+
     ``refresh`` says how the lookup follows the new log batch: ``rebuild``
     recomputes it from the whole log; ``merge`` upserts only the batch into
     the published lookup, which gives the same rows and reads far less.
@@ -130,7 +135,7 @@ def daily_run(
     day = day if day is not None else yesterday_of(run_ts)
     check_day(day)
     spark = store.spark
-    work = work_dir(spark, f"run-{day}")
+    work = work or work_dir(spark, f"run-{day}")
     recover(store, run_ts)
     store.ensure_tables()
     write_day_links(store, posts, day, mode, run_ts)

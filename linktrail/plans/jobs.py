@@ -20,9 +20,9 @@ from linktrail import schemas
 from linktrail.functions import days as D
 from linktrail.operators import links as L
 from linktrail.operators import lookup as K
-from linktrail.operators.expand import DEFAULT_MAX_HOPS, expand_urls, hops_to_destination
+from linktrail.operators.expand import DEFAULT_MAX_HOPS, answers_for, expand_urls, hops_to_destination, request_record
 from linktrail.operators.graph import redirect_components
-from linktrail.operators.probe import ResponseTable, probe_urls
+from linktrail.operators.probe import RecordedWeb, ResponseTable, probe_urls
 from linktrail.plans import daily as run
 from linktrail.session import configure, kept_dir, work_dir
 from linktrail.sources import csv_layout
@@ -293,6 +293,19 @@ def resume_after_crash_job(spark: SparkSession, folder: str, crashed: str = DEFA
     return pending
 
 
+def resume_interrupted_expansion_job(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Requests of a daily run whose first attempt stopped once every pending link was asked."""
+    inp = Inputs(spark, folder)
+    store, posts, work = inp.seeded_store("interrupted"), inp.posts(), work_dir(spark, "interrupted-run")
+    web = RecordedWeb(responses=inp.responses())
+    run.write_day_links(store, posts, day)
+    pending, _ = run.stage_pending(store, day, work)
+    answers_for(pending.withColumnRenamed("url", "cur"), web, f"{work}/expand")
+    # The second attempt knows the work folder of the first.
+    run.daily_run(store, posts, web, midnight_after(day), day, work=work)
+    return request_record(spark, f"{work}/expand")
+
+
 def backfill_links_job(spark: SparkSession, folder: str, first: str = RAW_FIRST_DAY, last: str = RAW_LAST_DAY) -> DataFrame:
     inp = Inputs(spark, folder)
     store = inp.new_store("backfill")
@@ -648,6 +661,19 @@ EXPAND_URLS_SQL = chains_sql(
     f"SELECT url, TIMESTAMPTZ '2026-03-03 00:00:00+00' AS created_at FROM ({PENDING_URLS_SQL})"
 )
 
+# Every address that the run of 2026-03-02 has to ask, over both of its attempts.
+RESUME_INTERRUPTED_EXPANSION_SQL = f"""
+WITH RECURSIVE r AS ({RESOLVED_RESPONSES_SQL}),
+needed(url, depth) AS (
+  SELECT url, 0 FROM ({PENDING_URLS_SQL})
+  UNION
+  SELECT r.location, n.depth + 1 FROM needed n JOIN r ON n.url = r.url
+  WHERE r.status_code IN (301, 302, 303, 307, 308) AND r.location IS NOT NULL AND n.depth < {DEFAULT_MAX_HOPS}
+),
+asked AS (SELECT DISTINCT url, lower(regexp_extract(url, '^([^:/?#]+):', 1)) IN ('http', 'https') AS web FROM needed)
+SELECT a.url, CAST(a.web AS BIGINT) AS requests, r.status_code FROM asked a LEFT JOIN r ON a.web AND a.url = r.url
+"""
+
 HOPS_TO_DESTINATION_SQL = f"""
 WITH RECURSIVE r AS ({RESOLVED_RESPONSES_SQL}),
 walk(start, cur, depth, visited) AS (

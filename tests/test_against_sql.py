@@ -22,6 +22,7 @@ WITH_SQL = [
     "default_day", "label_batch", "backfill_links", "register_link_partitions",
     "export_link_table_csv", "export_log_csv", "compact_link_table", "rerun_duplicate_days",
     "daily_run", "first_run", "merge_batch_into_lookup", "resume_after_crash", "rerun_day",
+    "resume_interrupted_expansion",
 ]
 
 # Reports whose result the statement ``<NAME>_SQL`` of the reports module states.
