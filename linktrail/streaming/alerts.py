@@ -1,76 +1,95 @@
-"""Alert the first time each link appears in the post stream.
-
-Per micro-batch, each URL's first delivery in the batch is found with a
-grouped minimum over ``(received_at, tweet_id)`` (partial on the map side,
-so a URL shared a million times in one batch costs one candidate per task),
-and URLs already alerted by earlier batches are removed with a left anti
-join against the alert table. Only earlier batches count: a replayed batch
-sees the same alert table it saw the first time and emits the same alerts.
-
-Batches arrive in ``received_at`` order, so a URL's first alert is raised by
-the batch holding its earliest delivery; re-deliveries of a post come later
-and find the URL already alerted.
+"""Alerts over the post stream: a link's first appearance, and links that go viral.
+
+What earlier micro-batches saw of a link is kept in Spark's state store under its
+URL, so a micro-batch reads its own posts and nothing else. Alerts go to a Parquet
+file sink, which commits each micro-batch once: a restart from the checkpoint loses no
+alert and raises none twice. For very many links, set the session's state store
+provider to RocksDB, which keeps state on disk.
+
+Posts must arrive in ``received_at`` order, those of one instant in one micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from datetime import timedelta
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linktrail.operators.links import extract_links
-from linktrail.streaming.batches import BatchFolders
-
-ALERT_COLUMNS = ["url", "tweet_id", "user_id", "creation_date", "received_at"]
-ALERTS = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("tweet_id", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("creation_date", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
-
-
-def first_deliveries(posts: DataFrame) -> DataFrame:
-    """Per usable URL, the delivery with the smallest ``(received_at, tweet_id)``."""
-    links = extract_links(posts, extra=["received_at"]).where(F.col("url").isNotNull() & (F.col("url") != ""))
-    first = links.groupBy("url").agg(
-        F.min(F.struct("received_at", "tweet_id", "user_id", "creation_date")).alias("d")
-    )
-    return first.select(
-        "url",
-        F.col("d.tweet_id").alias("tweet_id"),
-        F.col("d.user_id").alias("user_id"),
-        F.col("d.creation_date").alias("creation_date"),
-        F.col("d.received_at").alias("received_at"),
-    )
 
+ALERTS = "url string, tweet_id string, user_id string, creation_date string, received_at timestamp"
+VIRAL_ALERTS = "url string, alert_at timestamp, accounts long"
 
-def new_alerts(batch: DataFrame, alerted: DataFrame) -> DataFrame:
-    """The batch's first deliveries of URLs not alerted before."""
-    return first_deliveries(batch).join(alerted.select("url"), "url", "left_anti").select(*ALERT_COLUMNS)
 
+def arrivals(posts: DataFrame) -> DataFrame:
+    """Outside links with a usable URL and ``received_at``."""
+    return extract_links(posts, extra=["received_at"]).where(F.col("url").isNotNull() & (F.col("url") != ""))
+
+
+def first_delivery(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The delivery with the smallest ``(received_at, tweet_id)`` of a URL that was never seen before."""
+    if state.exists:
+        return
+    order = ["received_at", "tweet_id"]
+    first = pd.concat([part.sort_values(order).head(1) for part in rows]).sort_values(order).head(1)
+    state.update((True,))
+    yield first[["url", "tweet_id", "user_id", "creation_date", "received_at"]]
 
-def start_first_sharer_stream(posts: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
-    """Append one alert per new URL to the alert table at ``alerts_path``."""
-    spark = posts.sparkSession
-    folders = BatchFolders(spark, alerts_path)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if folders.is_committed(batch_id):
+def viral_moment(accounts: int, window: timedelta) -> Callable:
+    """A state function that finds when enough accounts have shared a URL within the window."""
+
+    def find(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        over, users, times = state.get if state.exists else (False, [], [])
+        if over:
             return
-        folders.write(new_alerts(batch, folders.read(ALERTS, below=batch_id)), batch_id)
+        # Fewer accounts than it takes: the state stays small.
+        latest = dict(zip(users, pd.to_datetime(times)))
+        shares = pd.concat(list(rows)).drop_duplicates(["received_at", "user_id"]).sort_values("received_at")
+        for moment, together in shares.groupby("received_at", sort=True):
+            latest = {u: t for u, t in latest.items() if t > moment - window} | dict.fromkeys(together["user_id"], moment)
+            if len(latest) >= accounts:
+                state.update((True, [], []))
+                yield pd.DataFrame({"url": [key[0]], "alert_at": [moment], "accounts": [len(latest)]})
+                return
+        state.update((False, list(latest), [pd.Timestamp(t).isoformat() for t in latest.values()]))
+
+    return find
+
+
+def _start(alerts: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    writer = alerts.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(availableNow=True).start()
 
-    return (
-        posts.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+
+def start_first_sharer_stream(posts: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
+    """Append one alert for each new URL to the files at ``alerts_path``."""
+    alerts = arrivals(posts).groupBy("url").applyInPandasWithState(
+        first_delivery, ALERTS, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    return _start(alerts, alerts_path, checkpoint)
+
+
+def start_viral_link_stream(
+    posts: DataFrame, alerts_path: str, checkpoint: str, accounts: int = 5, window: timedelta = timedelta(days=1)
+) -> StreamingQuery:
+    """Append one alert for each URL once ``accounts`` accounts have shared it within ``window``."""
+    shares = arrivals(posts).where("user_id IS NOT NULL").select("url", "user_id", "received_at")
+    alerts = shares.groupBy("url").applyInPandasWithState(
+        viral_moment(accounts, window),
+        VIRAL_ALERTS,
+        "alerted boolean, users array<string>, times array<string>",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
+    return _start(alerts, alerts_path, checkpoint)
 
 
-def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return BatchFolders(spark, alerts_path).read(ALERTS).select(*ALERT_COLUMNS)
+def read_alerts(spark: SparkSession, alerts_path: str, schema: str = ALERTS) -> DataFrame:
+    """The alerts of all committed micro-batches."""
+    return spark.read.schema(schema).parquet(alerts_path)

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from builders import log_frame, post, posts_frame, responses_frame, rows, ts
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from linktrail.operators.links import extract_links
 from linktrail.operators.lookup import build_lookup
 from linktrail.operators.probe import ResponseTable
 from linktrail.sources.store import LinkStore
-from linktrail.streaming.alerts import read_alerts, start_first_sharer_stream
+from linktrail.streaming.alerts import VIRAL_ALERTS, read_alerts, start_first_sharer_stream, start_viral_link_stream
 from linktrail.streaming.counts import start_daily_count_stream
 from linktrail.streaming.expand import start_lookup_stream
 from linktrail.streaming.links import read_link_table, start_link_stream
@@ -90,6 +91,34 @@ def test_first_sharer_alerts(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("restart_after", [1, 2, 3])
+def test_viral_links_alert_once_wherever_the_stream_restarts(spark, tmp_path, restart_after):
+    # Made up: (user, url, day and time of delivery); the window is a day, the minimum three accounts.
+    shares = [
+        ("1", "slow", "02 00:00:00"), ("2", "slow", "02 12:00:00"), ("1", "fast", "02 12:00:00"), ("1", "fast", "02 12:30:00"),
+        ("3", "slow", "03 00:00:00"), ("2", "fast", "03 01:00:00"), ("3", "fast", "03 12:00:00"), ("4", "fast", "03 12:00:00"),
+        ("4", "slow", "03 11:59:59"), ("5", "fast", "03 13:00:00"), ("5", "slow", "05 00:00:00"), (None, "slow", "03 00:00:01"),
+    ]
+    shares.sort(key=lambda s: s[2])
+    landing, alerts, ckpt = (str(tmp_path / name) for name in ("landing", "alerts", "ckpt"))
+    os.makedirs(landing)
+
+    def land_rows(n, part):
+        made = [post(100 + i, D1, u, [(url, "x")], f"2026-03-{at}") for i, (u, url, at) in enumerate(part)]
+        posts_frame(spark, made).coalesce(1).write.parquet(str(tmp_path / f"scratch{n}"))
+        source = next((tmp_path / f"scratch{n}").glob("part-*.parquet"))
+        os.utime(source, (1_700_000_000 + n, 1_700_000_000 + n))
+        os.rename(source, f"{landing}/{n}.parquet")
+
+    days = [[s for s in shares if s[2].startswith(d)] for d in ("02", "03", "05")]
+    for n, part in enumerate(days):
+        land_rows(n, part)
+        if n + 1 >= restart_after:
+            run_stream(lambda s: start_viral_link_stream(s, alerts, ckpt, accounts=3), spark, landing)
+    assert rows(read_alerts(spark, alerts, VIRAL_ALERTS)) == [
+        ("fast", ts("2026-03-03 12:00:00"), 4), ("slow", ts("2026-03-03 11:59:59"), 3)]
+
+
 def test_daily_counts_with_two_days_of_lateness(spark, tmp_path):
     landing, scratch = str(tmp_path / "landing"), str(tmp_path / "scratch")
     os.makedirs(landing)
