@@ -72,29 +72,32 @@ class LinkStore:
         """
         names = self.names()
         if "links" in names:
-            self.link_snapshots.show_as(names["links"], self.link_snapshots.current())
+            self._name(names["links"], self.register_links(), schemas.LINK_COLUMNS)
         if "log" in names:
-            self._show_log(names["log"])
+            self._name(names["log"], self.register_log(), schemas.LOG_COLUMNS)
         if "lookup" in names and (version := self.lookup_snapshots.current()):
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {names['lookup']} AS "
-                f"SELECT {', '.join(schemas.LOG_COLUMNS)} FROM {self._lookup_table(version)}"
-            )
+            self._name(names["lookup"], self._lookup_table(version), schemas.LOG_COLUMNS)
         return names
 
-    def _show_log(self, name: str) -> None:
-        """One table for the whole log; a batch adds a partition to it."""
+    def _name(self, name: str, table: str, columns: list[str]) -> None:
+        """A view switches in one step, also from one store to another."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {table}")
+
+    def register_log(self) -> str:
+        """Let the catalog show the whole log as one table; a batch adds a partition to it."""
+        table = f"{self.name}_log"
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LOG.fields)
         fs.mkdirs(self.spark, self.log_path)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, batch STRING) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}, batch STRING) USING parquet "
             f"PARTITIONED BY (batch) LOCATION '{self.log_path}'"
         )
-        shown = {r[0].removeprefix("batch=") for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        shown = {r[0].removeprefix("batch=") for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         new = {f"{n:06d}": path for n, path in self._log_folders().items() if f"{n:06d}" not in shown}
         if new:
             added = " ".join(f"PARTITION (batch = '{n}') LOCATION '{path}'" for n, path in new.items())
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        return table
 
     def publish_result(self, kind: str, path: str) -> None:
         """Let the fixed name for ``kind``, if the store has one, show the files at ``path``."""

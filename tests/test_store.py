@@ -165,8 +165,15 @@ def test_fixed_names_follow_every_writer(spark):
     store.publish_lookup(build_lookup(store.log()), number)
     store.write_day(links_frame(spark, 1), D1)
     assert [spark.newSession().table(t).count() for t in names.values()] == [3, 2, 2]
-    assert spark.sql("SHOW PARTITIONS t_log").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {store.register_log()}").count() == 2
     for name in names.values():
-        spark.sql(f"DROP {'VIEW' if name == 't_lookup' else 'TABLE'} {name}")
+        spark.sql(f"DROP VIEW {name}")
     assert LinkStore(spark, root).publish_names() == names
     assert [spark.table(t).count() for t in names.values()] == [3, 2, 2]
+
+
+def test_names_pass_from_one_store_to_the_next(spark):
+    for size in (3, 2):
+        store = LinkStore(spark, work_dir(spark, "t-takeover"), names={"log": "t_shared_log", "lookup": "t_shared_lookup"})
+        store.seed(None, log_frame(spark, observed(f"http://{i}.example/" for i in range(size))), build_lookup)
+        assert spark.table("t_shared_log").count() == spark.table("t_shared_lookup").count() == size
