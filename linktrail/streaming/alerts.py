@@ -1,9 +1,9 @@
 """Alerts over the post stream: a link's first appearance, and links that go viral.
 
 What earlier micro-batches saw of a link is kept in Spark's state store under its
-URL, so a micro-batch reads its own posts and nothing else. Alerts go to a Parquet
-file sink, which commits each micro-batch once: a restart from the checkpoint loses no
-alert and raises none twice. For very many links, set the session's state store
+URL, so a micro-batch reads its own posts and nothing else. The alerts of a
+micro-batch are committed once: a restart from the checkpoint loses no alert and
+raises none twice. For very many links, set the session's state store
 provider to RocksDB, which keeps state on disk.
 
 Posts must arrive in ``received_at`` order, those of one instant in one micro-batch.
@@ -13,17 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from datetime import timedelta
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linktrail.operators.links import extract_links
+from linktrail.streaming.batches import BatchFolders
 
-ALERTS = "url string, tweet_id string, user_id string, creation_date string, received_at timestamp"
-VIRAL_ALERTS = "url string, alert_at timestamp, accounts long"
+ALERT_COLUMNS = ["url", "tweet_id", "user_id", "creation_date", "received_at"]
+ALERTS = T.StructType([T.StructField(c, T.StringType()) for c in ALERT_COLUMNS[:-1]]).add("received_at", T.TimestampType())
 
 
 def arrivals(posts: DataFrame) -> DataFrame:
@@ -31,65 +34,69 @@ def arrivals(posts: DataFrame) -> DataFrame:
     return extract_links(posts, extra=["received_at"]).where(F.col("url").isNotNull() & (F.col("url") != ""))
 
 
-def first_delivery(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The delivery with the smallest ``(received_at, tweet_id)`` of a URL that was never seen before."""
-    if state.exists:
-        return
-    order = ["received_at", "tweet_id"]
-    first = pd.concat([part.sort_values(order).head(1) for part in rows]).sort_values(order).head(1)
-    state.update((True,))
-    yield first[["url", "tweet_id", "user_id", "creation_date", "received_at"]]
+def first_appearances(links: DataFrame) -> DataFrame:
+    """For each URL never seen before, its delivery with the smallest ``(received_at, tweet_id)``.
+
+    The state of a URL also has the times of the first and the last micro-batch that
+    brought it; they are one and the same for a new URL.
+    """
+    delivery = ["received_at", "tweet_id", "user_id", "creation_date"]
+    seen = links.withColumn("batch", F.current_timestamp()).groupBy("url").agg(
+        F.min(F.struct(*delivery)).alias("first"), F.min("batch").alias("since"), F.max("batch").alias("until")
+    )
+    return seen.where("since = until").select("url", *(F.col(f"first.{c}").alias(c) for c in ALERT_COLUMNS[1:]))
 
 
 def viral_moment(accounts: int, window: timedelta) -> Callable:
     """A state function that finds when enough accounts have shared a URL within the window."""
+    length = int(window.total_seconds() * 1_000_000)
 
     def find(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         over, users, times = state.get if state.exists else (False, [], [])
         if over:
             return
         # Fewer accounts than it takes: the state stays small.
-        latest = dict(zip(users, pd.to_datetime(times)))
-        shares = pd.concat(list(rows)).drop_duplicates(["received_at", "user_id"]).sort_values("received_at")
-        for moment, together in shares.groupby("received_at", sort=True):
-            latest = {u: t for u, t in latest.items() if t > moment - window} | dict.fromkeys(together["user_id"], moment)
+        latest = dict(zip(users, times))
+        shares = {share for part in rows for share in zip(part["at"].tolist(), part["user_id"].tolist())}
+        for moment, together in groupby(sorted(shares), lambda share: share[0]):
+            latest = {u: t for u, t in latest.items() if t > moment - length} | {u: moment for _, u in together}
             if len(latest) >= accounts:
                 state.update((True, [], []))
-                yield pd.DataFrame({"url": [key[0]], "alert_at": [moment], "accounts": [len(latest)]})
+                yield pd.DataFrame({"url": [key[0]], "at": [moment], "accounts": [len(latest)]})
                 return
-        state.update((False, list(latest), [pd.Timestamp(t).isoformat() for t in latest.values()]))
+        state.update((False, list(latest), list(latest.values())))
 
     return find
 
 
-def _start(alerts: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    writer = alerts.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(availableNow=True).start()
+def start_first_sharer_stream(posts: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
+    """Append one alert for each new URL to the folders at ``alerts_path``."""
+    folders = BatchFolders(posts.sparkSession, alerts_path)
+    writer = first_appearances(arrivals(posts)).writeStream.outputMode("update").foreachBatch(folders.write)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def start_first_sharer_stream(posts: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
-    """Append one alert for each new URL to the files at ``alerts_path``."""
-    alerts = arrivals(posts).groupBy("url").applyInPandasWithState(
-        first_delivery, ALERTS, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(alerts, alerts_path, checkpoint)
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts of all committed micro-batches."""
+    return BatchFolders(spark, alerts_path).read(ALERTS).select(*ALERT_COLUMNS)
 
 
 def start_viral_link_stream(
     posts: DataFrame, alerts_path: str, checkpoint: str, accounts: int = 5, window: timedelta = timedelta(days=1)
 ) -> StreamingQuery:
     """Append one alert for each URL once ``accounts`` accounts have shared it within ``window``."""
-    shares = arrivals(posts).where("user_id IS NOT NULL").select("url", "user_id", "received_at")
+    shares = arrivals(posts).where("user_id IS NOT NULL").select("url", "user_id", F.unix_micros("received_at").alias("at"))
     alerts = shares.groupBy("url").applyInPandasWithState(
         viral_moment(accounts, window),
-        VIRAL_ALERTS,
-        "alerted boolean, users array<string>, times array<string>",
+        "url string, at long, accounts long",
+        "alerted boolean, users array<string>, times array<long>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return _start(alerts, alerts_path, checkpoint)
+    timed = alerts.select("url", F.timestamp_micros("at").alias("alert_at"), "accounts")
+    writer = timed.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def read_alerts(spark: SparkSession, alerts_path: str, schema: str = ALERTS) -> DataFrame:
-    """The alerts of all committed micro-batches."""
-    return spark.read.schema(schema).parquet(alerts_path)
+def read_viral_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    return spark.read.schema("url string, alert_at timestamp, accounts long").parquet(alerts_path)

@@ -47,9 +47,10 @@ class BatchFolders:
 
     def write(self, df: DataFrame, number: int) -> str:
         """Write ``df`` as batch ``number`` unless that batch is committed."""
-        done = self.committed()
-        if number in done:
-            return done[number]
+        for name in fs.list_dirs(self.spark, self.root):
+            m = _ATTEMPT.match(name)
+            if m and int(m.group(1)) == number and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                return f"{self.root}/{name}"
         path = f"{self.root}/batch={number:09d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path

@@ -14,7 +14,7 @@ from linktrail.operators.links import extract_links
 from linktrail.operators.lookup import build_lookup
 from linktrail.operators.probe import ResponseTable
 from linktrail.sources.store import LinkStore
-from linktrail.streaming.alerts import VIRAL_ALERTS, read_alerts, start_first_sharer_stream, start_viral_link_stream
+from linktrail.streaming.alerts import read_alerts, read_viral_alerts, start_first_sharer_stream, start_viral_link_stream
 from linktrail.streaming.counts import start_daily_count_stream
 from linktrail.streaming.expand import start_lookup_stream
 from linktrail.streaming.links import read_link_table, start_link_stream
@@ -115,7 +115,7 @@ def test_viral_links_alert_once_wherever_the_stream_restarts(spark, tmp_path, re
         land_rows(n, part)
         if n + 1 >= restart_after:
             run_stream(lambda s: start_viral_link_stream(s, alerts, ckpt, accounts=3), spark, landing)
-    assert rows(read_alerts(spark, alerts, VIRAL_ALERTS)) == [
+    assert rows(read_viral_alerts(spark, alerts)) == [
         ("fast", ts("2026-03-03 12:00:00"), 4), ("slow", ts("2026-03-03 11:59:59"), 3)]
 
 
