@@ -60,7 +60,7 @@ def duck(folder: str):
 
 
 CASES = [(jobs, n) for n in WITH_SQL] + [(reports, n) for n in REPORTS_WITH_SQL]
-CASES += [(upkeep, "update_redirect_index"), (versions, "link_table_as_of")]
+CASES += [(upkeep, "update_redirect_index"), (upkeep, "recheck_known_links"), (versions, "link_table_as_of")]
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
