@@ -102,7 +102,8 @@ class LanguageModel:
     def label(self, text: str | None) -> tuple[str, float, list[tuple[str, int, int]]]:
         """Language of a text, the share of its words in that language, and its spans."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        # Signs such as fractions count as words, but not as letters.
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0, []
         spans = self.spans(words)
         covered: Counter = Counter()
