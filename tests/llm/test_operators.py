@@ -125,7 +125,10 @@ def test_viterbi_equals_brute_force():
     for _ in range(50):
         scores, penalty = -rng.integers(0, 6, size=(6, 3)).astype(float), 3.0
         paths = np.array(np.meshgrid(*[range(3)] * 6)).reshape(6, -1).T
-        value = lambda p: scores[range(6), p].sum() - penalty * (p[1:] != p[:-1]).sum()
+
+        def value(p):
+            return scores[range(6), p].sum() - penalty * (p[1:] != p[:-1]).sum()
+
         spans = language.decode(scores, penalty)
         path = np.concatenate([[k] * (b - a) for a, b, k in spans])
         assert value(path) == max(map(value, paths))
@@ -334,7 +337,10 @@ def test_near_duplicate_groups_of_odd_documents(spark, odd_docs):
 def test_copies_and_edited_copies_are_found(spark, odd_docs):
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(500)]
-    text = lambda n: rng.choices(words, k=n)
+
+    def text(n):
+        return rng.choices(words, k=n)
+
     items = [text(rng.randint(15, 40)) for _ in range(20)]
     rows, want = [], set()
     for i in range(60):
