@@ -5,11 +5,15 @@ number or address gets one surrogate throughout the corpus. Letters stay letters
 of the same script and kind, digits stay digits, given names keep their gender.
 Surrogates that two entities share, or that are themselves in the corpus, are
 drawn again until all are distinct. A name found once in a text is replaced
-wherever one of its parts stands alone in that text.
+wherever one of its parts stands alone in that text, unless that part is also an
+ordinary word. Long numbers that fail the check digit of payment cards, and
+numbers of versions and sections, stay as they are.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,12 @@ GIVEN_NAMES = {
     "female cyrillic": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина",
     "male cyrillic": "Александр Сергей Дмитрий Андрей Алексей Иван Михаил Николай Владимир",
 }
+# Names that are also ordinary words: one that stands alone can begin a sentence or name a month.
+ORDINARY_NAMES = (
+    "April August May June March Winter Summer Day Young Old Long Short Small Little Strong Good Rich Wise White Black Brown "
+    "Green Gray Grey Red Hill Wood Woods Stone Rose Lake Rivers Field Fields Banks Church Park Parks Moon King Hope Faith Joy "
+    "Will Love Price Power West North East South Street Ball Case Cross Page Post Best Noble"
+).split()
 TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora)\.?"
 GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 # Scripts whose words are written without a space before a foreign word or number.
@@ -42,6 +52,12 @@ NO_NAME = r"(?!(?:The|And|Of|In|On|At|For|To|With|From|By|Is|Was|Has|He|She|It|T
 CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 PARTICLE = r"(?:von|van|vom|zu|de|del|della|der|den|di|da|dos|du|la|le|al|bin|ben|ibn) "
 NEXT_NAMES = rf"(?: (?:{PARTICLE}){{0,3}}+{NO_NAME}(?:\p{{Lu}}\.(?= \p{{Lu}})|{CAPITALISED}))"
+# Words before a number with dots that is no address.
+NUMBERED = (
+    r"(?:version|versión|release|build|firmware|ver\.?|v\.?|section|sect?\.?|sección|abschnitt|chapter|chapitre|capítulo|kapitel"
+    r"|clause|paragraph|article|figure|table|§)"
+)
+OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]"
 
 MAIL_TEXT = rf"[\p{{L}}\p{{M}}\p{{N}}_.%+\-&&[^{JOINED}]]"
@@ -50,8 +66,8 @@ MAIL_HOST = rf"(?:[\p{{L}}\p{{M}}\p{{N}}_\-&&[^{JOINED}]]++|[{JOINED}]++)"
 PATTERNS = (
     rf"(?:{MAIL_TEXT}++|[{JOINED}]{{1,64}}+)@{MAIL_HOST}(?:\.{MAIL_HOST})+",  # mail address
     SECRET_NAME + r"""\s{0,3}["']?[A-Za-z0-9+/_-]{8,}""",
-    r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",  # internet address
-    r"\d(?:[ -]?\d){12,18}(?!\d)",  # payment card
+    rf"(?<!\d\.)(?<!(?<!\p{{L}})(?iu:{NUMBERED})[ :]{{0,2}})(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",  # internet address
+    r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\d)",  # payment card, if its check digit is right
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # phone with country code
     r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",  # phone without
     r"\d{3}-\d{2}-\d{4}(?!\d)",  # social security number
@@ -94,9 +110,12 @@ KINDS = (
 
 
 def kind_of(entity: Column) -> Column:
-    """The type of an entity that ``PERSONAL`` found."""
+    """The type of an entity that ``PERSONAL`` found; null for a long number that is no payment card."""
+    digits = F.regexp_replace(entity, r"\D", "")
+    is_card = entity.rlike(r"^[\d -]+$") & (F.length(digits) > 12)
     return (
-        F.when(entity.rlike("^" + SECRET_NAME), "secret")
+        F.when(is_card & (with_check_digit(digits) != digits), F.lit(None))
+        .when(entity.rlike("^" + SECRET_NAME), "secret")
         .when(entity.contains("@"), "email")
         .when(entity.rlike(r"^(?:\d+\.){3}\d+$"), "ip")
         .when(entity.rlike(r"\d"), "number")
@@ -135,6 +154,15 @@ def renamed(text: Column, names: Column) -> Column:
     return F.when(F.size(names) > 0, F.array_join(mended, "")).otherwise(text)
 
 
+def listed_names(key: str) -> dict[str, str]:
+    """The surrogate of each listed given name: the next one of its list in an order drawn by ``key``."""
+    pairs = {}
+    for pool in GIVEN_NAMES.values():
+        order = sorted(pool.split(), key=lambda name: hashlib.sha256(f"{key}\x01{name}".encode()).digest())
+        pairs |= zip(order, order[1:] + order[:1])
+    return pairs
+
+
 def swapped(text: Column, seed: Column) -> Column:
     """Each letter and digit replaced by one of its kind, chosen by the seed and its place."""
 
@@ -194,6 +222,8 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     the others draw again. Each round is written to shared storage.
     """
     spark = entities.sparkSession
+    # Drawing costs far more than the size of the rows suggests.
+    entities = entities.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "kind", "canonical")
 
     def stored(df: DataFrame) -> DataFrame:
         path = work_dir(spark, "surrogates")
@@ -224,13 +254,10 @@ def written_like(key: str) -> Column:
         return F.when(c.rlike(r"\d") & (before > kept), F.substring(surrogate, before - kept, F.lit(1))).otherwise(c)
 
     capital = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.substring(surrogate, F.lit(2), F.length(surrogate)))
-    name = F.when((F.length(entity) > 1) & (entity == F.upper(entity)), F.upper(surrogate)).otherwise(capital)
-    for pool in (p.split() for p in GIVEN_NAMES.values()):
-        listed = F.array(*map(F.lit, pool))
-        # One step for the whole list keeps different names different.
-        step = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(pool) - 1)) + 1
-        place = F.pmod(F.array_position(listed, entity) - 1 + step, F.lit(len(pool))) + 1
-        name = F.when(F.array_contains(listed, entity), F.element_at(listed, place.cast("int"))).otherwise(name)
+    in_capitals = (F.length(entity) > 1) & (entity == F.upper(entity))
+    listed = F.create_map(*(F.lit(x) for pair in listed_names(key).items() for x in pair))
+    plain = F.coalesce(F.try_element_at(listed, F.initcap(entity)), capital)
+    name = F.when(in_capitals, F.upper(plain)).otherwise(plain)
     return (
         F.when(kind == "number", F.array_join(F.transform(F.split(entity, ""), digit), ""))
         .when(kind == "secret", F.concat(F.substring(entity, F.lit(1), F.length(entity) - F.length("canonical")), surrogate))
@@ -245,7 +272,10 @@ def replace_personal_data(docs: DataFrame, key: str, count_column: str | None =
     ``key`` is the secret that surrogates depend on. Null texts stay null. With
     ``count_column``, a column of that name tells how many entities were replaced;
     parts of a name that stand alone elsewhere in the text are not counted again.
+    An empty ``key`` is refused, since anybody could then undo the surrogates.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col("row.text")
@@ -267,26 +297,32 @@ def replace_personal_data(docs: DataFrame, key: str, count_column: str | None =
         .write.parquet(path)
     )
     found = spark.read.parquet(path)
-    surrogates = distinct_surrogates(found.select("kind", "canonical").distinct(), key)
-    is_name, value = F.col("kind") == "name", written_like(key)
-    part = F.struct("at", F.when(is_name, F.col("whole")).alias("name"), F.when(~is_name, F.col("value")).alias("value"))
+    surrogates = distinct_surrogates(found.where("kind IS NOT NULL").select("kind", "canonical").distinct(), key)
+    is_name = F.coalesce(F.col("kind") == "name", F.lit(False))
+    value = F.when(F.col("kind").isNull(), F.col("whole")).otherwise(written_like(key))
+    part = F.struct(
+        "at",
+        F.when(is_name, F.col("whole")).alias("name"),
+        F.when(~is_name, F.col("value")).alias("value"),
+        F.col("kind").isNotNull().alias("replaced"),
+    )
     values = (
-        found.join(surrogates, ["kind", "canonical"])
+        found.join(surrogates, ["kind", "canonical"], "left")
         .withColumn("value", value)
         .select("row_id", part.alias("part"), F.when(is_name, F.struct("entity", "value")).alias("name"))
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_set("part")).alias("parts"), F.map_from_entries(F.collect_set("name")).alias("names"))
     )
     pieces = F.split(text, PERSONAL, -1)
+    alone = F.map_filter("names", lambda name, _: ~F.initcap(name).isin(ORDINARY_NAMES))
     mended = F.zip_with(
         pieces,
         F.col("parts"),
-        lambda a, b: F.concat(renamed(F.concat(a, F.coalesce(b["name"], F.lit(""))), F.col("names")), F.coalesce(b["value"], F.lit(""))),
+        lambda a, b: F.concat(renamed(a, alone), F.coalesce(renamed(b["name"], F.col("names")), b["value"], F.lit(""))),
     )
     changed = rows.where(holds).withColumn("row_id", row_id).join(values, "row_id")
-    changed = changed.select(
-        F.col("row").withField("text", F.array_join(mended, "")).alias("row"), F.size("parts").alias("count")
-    )
+    count = F.size(F.filter("parts", lambda p: p["replaced"]))
+    changed = changed.select(F.col("row").withField("text", F.array_join(mended, "")).alias("row"), count.alias("count"))
     result = rows.where(~holds).select("row", F.lit(0).alias("count")).unionByName(changed)
     counted = [F.col("count").alias(count_column)] if count_column else []
     return result.select("row.*", *counted)

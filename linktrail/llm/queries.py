@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from linktrail.llm import decontaminate, jaccard, language, mixing, privacy, sim
 from linktrail.session import work_dir
 from linktrail.sources.tables import table_path
 
-# The secret behind surrogates; set the variable to make them unguessable.
+# The secret behind surrogates; set the variable to get the same ones in every run.
 SURROGATE_KEY_VARIABLE = "SURROGATE_KEY"
 
 
@@ -25,7 +26,8 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def surrogate_key() -> str:
-    return os.environ.get(SURROGATE_KEY_VARIABLE, "linktrail")
+    """The key of the environment, or else a new one that nobody keeps."""
+    return os.environ.get(SURROGATE_KEY_VARIABLE) or secrets.token_hex(16)
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:

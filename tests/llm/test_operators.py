@@ -252,6 +252,43 @@ def test_entities_beside_other_scripts_and_with_accents_are_replaced(spark):
     assert "jos" not in got[2] and "müller" not in got[3] and "anna" not in got[3] and "张三" not in got[4] and got[5] == texts[5]
 
 
+def test_clean_text_stays_and_spellings_of_a_name_agree(spark):
+    # Numbers and people made up for the test.
+    clean = [
+        "Version 1.2.3.4, section 10.20.30.40 and 1.10.20.30.40 of 300.1.2.3",
+        "ISBN 978-3-16-148410-0 and order 4532015112830367",
+        "v. 1.2.3.4; in 2024 1234 5678 9012 came",
+    ]
+    named = [
+        "Mrs. Anna May came in May 2020. Anna left.",
+        "Mr. Young spoke. Young people listened to Mr. Young.",
+        "Mr. JOHN SMITH is Mr. John Smith.",
+        "Cards 4532015112830366 17 times, 4532-0151-1283-0366, in 2024 988-555-2485",
+    ]
+    docs = docs_frame(spark, list(enumerate(clean + named)))
+    rows = {r["doc_id"]: r for r in privacy.replace_personal_data(docs, "key", "n").collect()}
+    got = [rows[i]["text"] for i in range(7)]
+    assert got[:3] == clean and [rows[i]["n"] for i in range(3)] == [0, 0, 0]
+    assert "in May 2020" in got[3] and "Anna" not in got[3] and not got[3].split()[2].startswith("May")
+    assert "Young people" in got[4] and got[4].count("Young") == 1
+    first, last = got[5].split()[1:3]
+    assert first.isupper() and got[5].endswith(f"Mr. {first.title()} {last.title()}.") and "SMITH" not in got[5]
+    assert not any(x in got[6] for x in ("0366", "555-2485")) and " 17 times" in got[6] and rows[6]["n"] == 3
+
+
+def test_given_names_are_exchanged_in_an_order_only_the_key_knows():
+    one, other = privacy.listed_names("one"), privacy.listed_names("other")
+    assert len(set(one.values())) == len(one) and all(name != new for name, new in one.items())
+    pool = privacy.GIVEN_NAMES["male latin"].split()
+    steps = {(pool.index(one[name]) - i) % len(pool) for i, name in enumerate(pool)}
+    assert one != other and len(steps) > 10
+
+
+def test_surrogates_need_a_key(odd_docs):
+    with pytest.raises(ValueError):
+        privacy.replace_personal_data(odd_docs, "")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     short = spark.createDataFrame([("name", a + b) for a in "bcdfgh" for b in "aeiou"], "kind string, canonical string")
     got = privacy.distinct_surrogates(short, "key").collect()
