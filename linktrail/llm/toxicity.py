@@ -1,9 +1,9 @@
 """Scoring texts for toxicity with a weighted lexicon.
 
 The lexicon holds words and word stems, each with the log-odds of the toxic
-label among the texts that contain it. Texts are folded first, so that letters
-of other scripts that look Latin, and digits used as letters, do not hide a
-word. One Aho-Corasick pass finds every entry; entries inside an exception
+label among the texts that contain it. Texts are folded first, so that accents,
+wide letters, letters of other scripts that look Latin, digits used as letters,
+invisible characters and letters spaced out do not hide a word. One Aho-Corasick pass finds every entry; entries inside an exception
 phrase do not count. The sum of weights, divided by the text's length, goes
 through a fitted logistic curve to a score from 0 to 1.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -33,6 +34,12 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "circus clown
 
 # Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = str.maketrans("аеорсухіјѕԁһкмтвнοαερτυικν", "aeopcyxijsdhkmtbhoaeptuikv")
+# Latin letters with accents, without them.
+PLAIN = {c: base for c in range(0xC0, 0x250) if (base := unicodedata.normalize("NFD", chr(c))[0]) != chr(c)}
+# Characters that show nothing.
+UNSEEN = re.compile("[\u00ad\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
+# A word of at least four letters with one and the same sign between them.
+SPACED_OUT = re.compile(r"(?<![\w@$])[a-z013457@$]([ .*_-])(?:[a-z013457@$]\1){2,}[a-z013457@$](?![\w@$])")
 # Digits and signs read as letters between letters, or at the start of a word.
 DIGITS = str.maketrans("013457@$", "oieastas")
 DISGUISED = re.compile(r"(?<=[a-z])[013457@$]+(?=[a-z])|(?<![\w@$])[013457@$]+(?=[a-z])")
@@ -49,10 +56,15 @@ MIN_ODDS = 4.0
 
 
 def fold(text: str) -> str:
-    """Lower-case ``text`` with look-alike letters and digits turned into Latin letters."""
+    """Lower-case ``text`` with look-alike letters and digits turned into Latin letters.
+
+    Accents stay, since they tell the words of other languages from entries.
+    The digit 1 becomes an i; the lexicon allows for one that stands for an l.
+    """
     text = text.lower()
     if not text.isascii():
-        text = text.translate(HOMOGLYPHS)
+        text = UNSEEN.sub("", unicodedata.normalize("NFKC", text).lower()).translate(HOMOGLYPHS)
+    text = SPACED_OUT.sub(lambda m: m[0].replace(m[1], ""), text)
     return DISGUISED.sub(lambda m: m[0].translate(DIGITS), text)
 
 
@@ -87,7 +99,10 @@ class ToxicityModel:
         return self.__dict__ | {"machine": None}
 
     def matches(self, text: str) -> list[tuple[int, int, float]]:
-        """Start, end and weight of each entry outside exception phrases; at a start the longest counts."""
+        """Start, end and weight of each entry outside exception phrases; at a start the longest counts.
+
+        Whole words are also found with accents added to their letters.
+        """
         if self.machine is None:
             self.machine = ahocorasick.Automaton()
             whole: dict[str, list] = {}
@@ -95,18 +110,26 @@ class ToxicityModel:
                 whole.setdefault(entry.rstrip("."), []).append((entry.endswith("."), weight))
             for phrase in self.exceptions:
                 whole.setdefault(phrase, []).append((True, None))
+            # The same entries with each l written as 1, which folding takes for an i.
+            whole |= {k.replace("l", "i"): v for k, v in whole.items() if "l" in k and k.replace("l", "i") not in whole}
             for key, value in whole.items():
                 self.machine.add_word(key, (len(key), value))
             self.machine.make_automaton()
         found: dict[int, tuple[int, float]] = {}
         harmless = []
-        for last, (size, kinds) in self.machine.iter(text) if len(self.machine) else ():
+        plain = text if text.isascii() else text.translate(PLAIN)
+        hits = [(hit, False) for hit in self.machine.iter(text)] if len(self.machine) else []
+        if plain != text and len(self.machine):
+            hits += [(hit, True) for hit in self.machine.iter(plain)]
+        for (last, (size, kinds)), accented in hits:
             start, end = last + 1 - size, last + 1
+            if accented and text[start:end] == plain[start:end]:
+                continue
             if start and text[start - 1].isalpha():
                 continue
             ends_word = end == len(text) or not text[end].isalpha()
             for is_whole, weight in kinds:
-                if is_whole and not ends_word:
+                if (is_whole or accented) and not (is_whole and ends_word):
                     continue
                 if weight is None:
                     harmless.append((start, end))

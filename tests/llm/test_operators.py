@@ -77,7 +77,11 @@ def test_disguised_words_count_and_exceptions_do_not():
     model = toxicity.ToxicityModel({"idiot.": 5.0, "trash.": 5.0, "grmbl": 5.0}, slope=4.0, offset=-4.0)
     for text in ("you IDIOT", "an 1d10t", "an idiоt", "such grmblings"):
         assert model.score(text) > 0.9, text
-    for text in ("", "idiotic", "take the trash can out", "1010 and 455", "agrmbl"):
+    model.weights["loser."] = 5.0
+    model.machine = None
+    for text in ("an ｉｄｉｏｔ", "an ídïot", "an idi\u200bot", "i d i o t", "an i.d.i.o.t", "such 1 d 1 0 t", "such a 1oser"):
+        assert model.score(text) > 0.9, text
+    for text in ("", "idiotic", "i d i o", "a b c d e", "take the trash can out", "1010 and 455", "agrmbl"):
         assert model.score(text) < 0.1, text
 
 
