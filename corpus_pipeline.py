@@ -7,7 +7,7 @@ lost executor never sets the pipeline back by more than a stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktrail.llm import decontaminate, language, mixing, privacy, queries, simhash
@@ -25,21 +25,30 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return docs.where(language.language_of(docs, model) != language.UNKNOWN)
 
 
+def document_key() -> Column:
+    """The id of a document; without one, a number drawn from its text, far above the ids in use."""
+    drawn = F.xxhash64("text", F.lit("no id")).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    return F.coalesce("doc_id", drawn)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id.
+    """Keep the document with the smallest id of each near-duplicate group, and one of equal rows.
 
-    Rows without an id cannot be told apart, so all of them stay.
+    Different texts that share an id stay together. Rows without an id count as one
+    document if their texts are equal.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
+    rows = docs.select(document_key().alias("doc_id"), "text", F.struct("*").alias("row"))
+    groups = simhash.near_duplicate_groups(rows, shingle_words=3, max_bits=3)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(docs.where("doc_id IS NULL"))
+    texts = rows.select("doc_id", F.md5("text").alias("digest"), "row")
+    return texts.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontaminate.contaminated(docs, queries.read(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item, also those without an id."""
+    rows = docs.select(document_key().alias("doc_id"), "text", F.struct("*").alias("row"))
+    found = decontaminate.contaminated(rows, queries.read(spark, folder, "benchmark"))
+    return rows.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
