@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from linktrail.llm import queries
 from linktrail.session import work_dir
 
@@ -46,3 +48,27 @@ def test_a_corpus_without_language_labels_is_kept(spark):
     rows = [(1, "plain words", None), (2, "слова", None), (3, None, None), (4, "12 - 34", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()) == [1, 2]
+
+
+def test_rows_without_an_id_and_texts_that_share_one(spark):
+    rng = random.Random(12)
+    a, b, c, item = (" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c), (None, item + " " + b), (None, None)]
+    folder = work_dir(spark, "t-ids")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one_each = corpus_pipeline.keep_one_of_each(spark, docs, folder)
+    assert sorted(map(str, one_each.collect())) == sorted(
+        str(r) for r in spark.createDataFrame([rows[i] for i in (0, 2, 4, 6, 7)], docs.schema).collect()
+    )
+    clean = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert clean.count() == 7 and clean.where(F.col("text").startswith(item)).isEmpty()
+
+
+def test_empty_documents_pass_through_every_stage(spark):
+    folder = work_dir(spark, "t-empty")
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = corpus_pipeline.run(spark, folder)
+    assert left.columns == docs.columns and left.isEmpty()
