@@ -136,6 +136,19 @@ def test_replayed_lookup_equals_daily_runs(spark):
     assert rows(replayed) == rows(store.lookup())
 
 
+def test_a_series_writes_links_ahead_and_a_lookup_for_each_run(spark):
+    store = new_store(spark, "t-series")
+    posts, raw = posts_frame(spark, POSTS), posts_frame(spark, [post(9, D1, "1", [("http://raw.example/", "x")])])
+    with run.RunSeries(store, ResponseTable(responses_frame(spark, RESPONSES))) as series:
+        links = [series.write_links(posts, d, midnight_after(d)) for d in (D1, D2)]
+        series.backfill(raw, D1, D1).result()
+        # The backfill replaced the first day, but its run expands what it had written itself.
+        assert [series.expand(d, midnight_after(d), w).link_count for d, w in zip((D1, D2), links)] == [1, 1]
+    versions = [store.lookup(store.lookup_snapshots.load(n)) for n in store.lookup_snapshots.numbers()]
+    assert [v.count() for v in versions] == [1, 3, 4]
+    assert rows(store.links(), ["tweet_id"]) == [("4",), ("4",), ("9",)]
+
+
 def test_merged_lookup_equals_rebuilt_lookup(spark):
     posts, transport = posts_frame(spark, POSTS), ResponseTable(responses_frame(spark, RESPONSES))
     rebuilt, merged = new_store(spark, "t-rebuild"), new_store(spark, "t-merge")

@@ -112,6 +112,17 @@ def test_a_small_batch_rewrites_only_its_buckets(spark):
     assert rows(store.lookup()) == rows(build_lookup(store.log()))
 
 
+def test_a_lookup_has_as_many_buckets_as_its_log_needs(spark, monkeypatch):
+    store = LinkStore(spark, work_dir(spark, "t-fitting"))
+    store.seed(None, log_frame(spark, observed(f"http://{i}.example/" for i in range(40))), build_lookup)
+    assert len(store.lookup_snapshots.current().parts) == 1
+    monkeypatch.setattr("linktrail.sources.store.BUCKET_BYTES", 500)
+    number = store.append_log(log_frame(spark, observed(["http://new.example/"])))
+    # The log has outgrown the one bucket, so all are written anew.
+    assert len(store.merge_lookup(store.batch(number), merge_into_lookup, number)) > 2
+    assert rows(store.lookup()) == rows(build_lookup(store.log()))
+
+
 def test_the_lookup_is_joined_by_its_buckets(spark):
     store = LinkStore(spark, work_dir(spark, "t-bucketed"))
     store.seed(None, log_frame(spark, observed(["http://a.example/"])), build_lookup)
