@@ -1,10 +1,9 @@
 """Formatting conversations as training examples, one for each assistant turn.
 
 An example is everything up to and including one assistant turn, and only that
-turn's text is trainable. The formatted text of a conversation is stored once, as
-one segment for each turn; an example is a prefix of it, given by where it ends and
-where its loss mask starts. So a conversation of n turns takes n segments and at
-most n example rows, not the square of it.
+turn's text is trainable. Each example is stored with its whole text and its loss mask,
+ready for training. The formatted turns are stored once more by themselves, since
+turns after the last reply are in no example.
 
 Control strings inside texts are escaped by a backslash after each ``<`` that
 stands before ``|``, with or without other backslashes between. Taking one away
@@ -69,20 +68,29 @@ def parse_segments(segments: DataFrame) -> DataFrame:
 
 
 def prefix_examples(segments: DataFrame) -> DataFrame:
-    """One example for each assistant turn: ``conv_id, target, n_chars, loss_start, loss_end``.
+    """One example for each assistant turn: ``conv_id, target, text, n_chars, loss_start, loss_end``.
 
-    ``target`` is the place of the assistant turn. The example's text is that of all
-    segments up to it, ``n_chars`` long; the loss mask covers the characters from
-    ``loss_start`` (counted from 0) to before ``loss_end``.
+    ``target`` is the place of the assistant turn. ``text`` joins all segments up to it
+    and is ``n_chars`` long; the loss mask covers the characters from ``loss_start``
+    (counted from 0) to before ``loss_end``.
     """
-    turns = parse_segments(segments)
-    upto = F.sum("n_chars").over(Window.partitionBy("conv_id").orderBy("place"))
+    upto = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        turns.select("conv_id", F.col("place").alias("target"), "role", upto.alias("n_chars"), F.col("n_chars").alias("own"), "header_chars")
+        parse_segments(segments)
+        .select(
+            "conv_id",
+            F.col("place").alias("target"),
+            "role",
+            F.collect_list("segment").over(upto).alias("parts"),
+            F.sum("n_chars").over(upto).alias("n_chars"),
+            F.col("n_chars").alias("own"),
+            "header_chars",
+        )
         .where(F.col("role") == TRAINABLE_ROLE)
         .select(
             "conv_id",
             "target",
+            F.array_join("parts", "").alias("text"),
             "n_chars",
             (F.col("n_chars") - F.col("own") + F.col("header_chars")).alias("loss_start"),
             (F.col("n_chars") - len(END) - 1).alias("loss_end"),
@@ -100,7 +108,8 @@ def written_digests(turns: DataFrame, path: str) -> DataFrame:
 
 
 def render_examples(examples: DataFrame, segments: DataFrame) -> DataFrame:
-    """``examples`` with their whole ``text``; for the examples of a training batch."""
+    """``examples`` with the whole ``text`` that ``segments`` give them; for examples kept without it."""
+    examples = examples.drop("text")
     parts = segments.select("conv_id", "place", "segment")
     joined = examples.join(parts, "conv_id").where("place <= target")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "segment")))["segment"], "")
@@ -112,16 +121,14 @@ def conversation_digests(segments: DataFrame, examples: DataFrame) -> DataFrame:
 
     ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``: the
     first digest covers role, line break, text and line break of every turn; the
-    second the text under the loss masks. ``formatted_chars`` adds up all examples
-    and the turns after the last one. Conversations are streamed turn by turn.
+    second the text under the loss masks of the examples. ``formatted_chars`` adds up all
+    examples and the turns after the last one. Conversations are streamed turn by turn.
     """
-    mask = F.col("loss_start"), (F.col("loss_end") - F.col("loss_start")).alias("masked")
-    marks = examples.select("conv_id", F.col("target").alias("place"), F.col("n_chars").alias("example_chars"), *mask)
+    masked = F.substring("text", (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int"))
+    marks = examples.select(
+        "conv_id", F.col("target").alias("place"), F.length("text").cast("long").alias("example_chars"), unescaped(masked).alias("loss_text")
+    )
     turns = parse_segments(segments).join(marks, ["conv_id", "place"], "left")
-    # An example ends with its last segment, and the mask lies in there.
-    start = F.col("loss_start") - (F.col("example_chars") - F.col("n_chars"))
-    under_mask = F.substring("segment", (start + 1).cast("int"), F.col("masked").cast("int"))
-    turns = turns.withColumn("loss_text", unescaped(under_mask))
     ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "place")
     columns = "conv_id", "role", "text", "loss_text", "n_chars", "example_chars"
     schema = (
