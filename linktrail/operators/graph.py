@@ -3,6 +3,7 @@
 Minimum-label propagation with a shortcut step: each round every node takes
 the smallest label among itself and its neighbours, then the label of its
 label. Each round is two Parquet writes; the loop ends when no label changed.
+Nodes without an edge are components of their own and take no part in it.
 Rows never gather per node beyond one grouped minimum, so a hot destination
 with millions of incoming redirects costs one partial aggregate, not a list.
 Most nodes of a giant cluster share one label. Joins on the label therefore read
@@ -41,24 +42,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str) ->
     und.write.mode("overwrite").parquet(und_path)
     und = spark.read.parquet(und_path)
     path = f"{work_path}/labels=0"
-    nodes.select("node").distinct().select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(path)
+    linked = und.select(F.col("src").alias("node")).distinct()
+    linked.select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(path)
     for r in count(1):
         labels = spark.read.parquet(path)
         offered = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
+        # Of equal labels a node's own comes first, so an offered one is smaller.
         best = (
-            labels.withColumn("old", F.col("label"))
-            .unionByName(offered.withColumn("old", F.lit(None).cast("string")))
+            labels.withColumn("offered", F.lit(False))
+            .unionByName(offered.withColumn("offered", F.lit(True)))
             .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+            .agg(F.min(F.struct("label", "offered")).alias("best"))
+            .select("node", "best.label", F.col("best.offered").alias("changed"))
         )
         best.write.mode("overwrite").parquet(f"{work_path}/best={r}")
         best = spark.read.parquet(f"{work_path}/best={r}")
         hop = best.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         shortcut = best.join(hop, best["label"] == hop["_n"], "left").select(
-            "node", F.least("label", F.coalesce("_l", "label")).alias("label"), "old"
+            "node", F.least("label", "_l").alias("label"), (F.col("changed") | (F.col("_l") < F.col("label"))).alias("changed")
         )
         seen = Observation(f"components-{r}")
-        shortcut = shortcut.observe(seen, F.sum(F.when(F.col("label") != F.col("old"), 1).otherwise(0)).alias("changed"))
+        shortcut = shortcut.observe(seen, F.count_if("changed").alias("changed"))
         path = f"{work_path}/labels={r}"
         shortcut.select("node", "label").write.mode("overwrite").parquet(path)
         if (seen.get.get("changed") or 0) == 0:
@@ -66,7 +70,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_path: str) ->
     labels = spark.read.parquet(path)
     labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).write.mode("overwrite").parquet(f"{work_path}/sizes")
     sizes = spark.read.parquet(f"{work_path}/sizes")
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), F.col("size").cast("long"))
+    found = labels.join(sizes, "label").select("node", F.col("label").alias("component"), F.col("size").cast("long"))
+    alone = nodes.select("node").where("node IS NOT NULL").distinct().join(labels.select("node"), "node", "left_anti")
+    return found.unionByName(alone.select("node", F.col("node").alias("component"), F.lit(1).cast("long").alias("size")))
 
 
 def redirect_components(responses: DataFrame, work_path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linktrail.functions import urls as U
 from linktrail.operators.expand import chain_paths, expand_recorded, expand_urls, hops_to_destination, walk_urls
-from linktrail.operators.graph import redirect_components
+from linktrail.operators.graph import connected_components, redirect_components
 from linktrail.operators.probe import (
     HttpTransport,
     ResponseTable,
@@ -222,3 +222,11 @@ def test_live_transport_asks_each_url_once(spark):
         ("http://nothing.example/", None, None, None, None),
         ("http://x.example/moved", 301, "http://x.example/final", "text/html", None),
     ]
+
+
+def test_addresses_without_redirects_take_no_part_in_the_search(spark):
+    nodes = spark.createDataFrame([(n,) for n in "abcdefgh"], "node string")
+    work = work_dir(spark, "t-alone")
+    found = rows(connected_components(nodes, spark.createDataFrame([("c", "b"), ("h", "h")], "src string, dst string"), work))
+    assert found == [(n, "b" if n == "c" else n, 2 if n in "bc" else 1) for n in "abcdefgh"]
+    assert spark.read.parquet(f"{work}/labels=0").count() == 2
