@@ -1,32 +1,31 @@
 """Alerts over the post stream: a link's first appearance, and links that go viral.
 
-What earlier micro-batches saw of a link is kept in Spark's state store under its
-URL, so a micro-batch reads its own posts and nothing else. The alerts of a
-micro-batch are committed once: a restart from the checkpoint loses no alert and
-raises none twice. For very many links, set the session's state store
-provider to RocksDB, which keeps state on disk.
+For first appearances, what earlier micro-batches saw of a link is kept in Spark's
+state store under its URL, so a micro-batch reads its own posts and nothing else. For
+very many links, set the session's state store provider to RocksDB, which keeps state
+on disk. For viral links, each micro-batch stores the shares that still count. The
+alerts of a micro-batch are committed once: a restart from the checkpoint loses no
+alert and raises none twice.
 
 Posts must arrive in ``received_at`` order, those of one instant in one micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import timedelta
-from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linktrail.operators.links import extract_links
 from linktrail.streaming.batches import BatchFolders
 
 ALERT_COLUMNS = ["url", "tweet_id", "user_id", "creation_date", "received_at"]
 ALERTS = T.StructType([T.StructField(c, T.StringType()) for c in ALERT_COLUMNS[:-1]]).add("received_at", T.TimestampType())
+SHARES = T.StructType().add("url", "string").add("user_id", "string").add("at", "long")
+VIRAL_ALERTS = T.StructType().add("url", "string").add("alert_at", "timestamp").add("accounts", "long")
 
 
 def arrivals(posts: DataFrame) -> DataFrame:
@@ -47,26 +46,52 @@ def first_appearances(links: DataFrame) -> DataFrame:
     return seen.where("since = until").select("url", *(F.col(f"first.{c}").alias(c) for c in ALERT_COLUMNS[1:]))
 
 
-def viral_moment(accounts: int, window: timedelta) -> Callable:
-    """A state function that finds when enough accounts have shared a URL within the window."""
-    length = int(window.total_seconds() * 1_000_000)
+def viral_moments(shares: DataFrame, accounts: int, window: timedelta) -> DataFrame:
+    """``url, at, accounts``: when enough accounts had first shared a URL within the window, and how many.
 
-    def find(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        over, users, times = state.get if state.exists else (False, [], [])
-        if over:
-            return
-        # Fewer accounts than it takes: the state stays small.
-        latest = dict(zip(users, times))
-        shares = {share for part in rows for share in zip(part["at"].tolist(), part["user_id"].tolist())}
-        for moment, together in groupby(sorted(shares), lambda share: share[0]):
-            latest = {u: t for u, t in latest.items() if t > moment - length} | {u: moment for _, u in together}
-            if len(latest) >= accounts:
-                state.update((True, [], []))
-                yield pd.DataFrame({"url": [key[0]], "at": [moment], "accounts": [len(latest)]})
-                return
-        state.update((False, list(latest), list(latest.values())))
+    An account counts from each share until the window has passed or it shares the URL
+    again. So the accounts at a moment are a running sum, however popular the URL is.
+    """
+    again = F.lead("at").over(Window.partitionBy("url", "user_id").orderBy("at"))
+    counts = shares.withColumn("until", F.least(F.col("at") + _micros(window), again))
+    changes = F.explode(F.array(*(F.struct(F.col(c).alias("at"), F.lit(n).alias("by")) for c, n in (("at", 1), ("until", -1)))))
+    by_moment = counts.select("url", changes.alias("change")).groupBy("url", "change.at").agg(F.sum("change.by").alias("by"))
+    so_far = by_moment.select("url", "at", F.sum("by").over(Window.partitionBy("url").orderBy("at")).alias("accounts"))
+    first = so_far.where(F.col("accounts") >= accounts).groupBy("url").agg(F.min(F.struct("at", "accounts")).alias("first"))
+    return first.select("url", "first.*")
+
+
+def _micros(length: timedelta) -> int:
+    return int(length.total_seconds() * 1_000_000)
+
+
+class ViralLinks:
+    """Raises an alert for each URL once enough accounts have shared it within the window.
 
-    return find
+    A micro-batch stores its shares of URLs without an alert, together with those of the
+    one before that the window still reaches. It reads nothing else of the past but
+    which URLs have an alert.
+    """
+
+    def __init__(self, spark: SparkSession, alerts_path: str, accounts: int, window: timedelta):
+        self.accounts, self.window = accounts, window
+        self.alerts = BatchFolders(spark, alerts_path)
+        self.shares = BatchFolders(spark, f"{alerts_path}/shares")
+
+    def handle(self, batch: DataFrame, number: int) -> None:
+        if self.alerts.is_committed(number):
+            return
+        spark, shares = self.alerts.spark, batch
+        if earlier := [path for n, path in self.shares.committed().items() if n == number - 1]:
+            before = spark.read.schema(SHARES).parquet(*earlier)
+            # One aggregate value: this micro-batch begins at its time or later.
+            last = before.agg(F.max("at")).first()[0]
+            if last is not None:
+                shares = shares.unionByName(before.where(F.col("at") > last - _micros(self.window)))
+        alerted = self.alerts.read(VIRAL_ALERTS, below=number)
+        path = self.shares.write(shares.distinct().join(alerted, "url", "left_anti"), number)
+        found = viral_moments(spark.read.schema(SHARES).parquet(path), self.accounts, self.window)
+        self.alerts.write(found.select("url", F.timestamp_micros("at").alias("alert_at"), "accounts"), number)
 
 
 def start_first_sharer_stream(posts: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
@@ -85,18 +110,11 @@ def start_viral_link_stream(
     posts: DataFrame, alerts_path: str, checkpoint: str, accounts: int = 5, window: timedelta = timedelta(days=1)
 ) -> StreamingQuery:
     """Append one alert for each URL once ``accounts`` accounts have shared it within ``window``."""
-    shares = arrivals(posts).where("user_id IS NOT NULL").select("url", "user_id", F.unix_micros("received_at").alias("at"))
-    alerts = shares.groupBy("url").applyInPandasWithState(
-        viral_moment(accounts, window),
-        "url string, at long, accounts long",
-        "alerted boolean, users array<string>, times array<long>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    timed = alerts.select("url", F.timestamp_micros("at").alias("alert_at"), "accounts")
-    writer = timed.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(availableNow=True).start()
+    shares = arrivals(posts).where("user_id IS NOT NULL AND received_at IS NOT NULL")
+    links = ViralLinks(posts.sparkSession, alerts_path, accounts, window)
+    writer = shares.select("url", "user_id", F.unix_micros("received_at").alias("at")).writeStream.foreachBatch(links.handle)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_viral_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.schema("url string, alert_at timestamp, accounts long").parquet(alerts_path)
+    return BatchFolders(spark, alerts_path).read(VIRAL_ALERTS)

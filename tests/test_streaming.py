@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from datetime import timedelta
 
 import pytest
 from builders import log_frame, post, posts_frame, responses_frame, rows, ts
@@ -14,7 +15,15 @@ from linktrail.operators.links import extract_links
 from linktrail.operators.lookup import build_lookup
 from linktrail.operators.probe import ResponseTable
 from linktrail.sources.store import LinkStore
-from linktrail.streaming.alerts import read_alerts, read_viral_alerts, start_first_sharer_stream, start_viral_link_stream
+from linktrail.streaming.alerts import (
+    SHARES,
+    VIRAL_ALERTS,
+    ViralLinks,
+    read_alerts,
+    read_viral_alerts,
+    start_first_sharer_stream,
+    start_viral_link_stream,
+)
 from linktrail.streaming.counts import start_daily_count_stream
 from linktrail.streaming.expand import start_lookup_stream
 from linktrail.streaming.links import read_link_table, start_link_stream
@@ -119,6 +128,18 @@ def test_viral_links_alert_once_wherever_the_stream_restarts(spark, tmp_path, re
         ("fast", ts("2026-03-03 12:00:00"), 4), ("slow", ts("2026-03-03 11:59:59"), 3)]
 
 
+def test_viral_links_keep_only_shares_that_still_count(spark, tmp_path):
+    # Made up: two accounts share "viral" at once; every day a new account shares "slow".
+    alerts = ViralLinks(spark, str(tmp_path / "alerts"), accounts=2, window=timedelta(days=1))
+    day = 86_400_000_000
+    for n in range(4):
+        made = [("slow", str(n), n * day), ("viral", "1", n * day), ("viral", "2", n * day)]
+        alerts.handle(spark.createDataFrame(made, SHARES), n)
+    assert rows(alerts.alerts.read(VIRAL_ALERTS)) == [("viral", ts("1970-01-01 00:00:00"), 2)]
+    kept = spark.read.schema(SHARES).parquet(alerts.shares.committed()[3])
+    assert rows(kept) == [("slow", "2", 2 * day), ("slow", "3", 3 * day)]
+
+
 def test_daily_counts_with_two_days_of_lateness(spark, tmp_path):
     landing, scratch = str(tmp_path / "landing"), str(tmp_path / "scratch")
     os.makedirs(landing)
