@@ -7,7 +7,7 @@ import random
 from builders import responses_frame, rows
 
 from linktrail.operators.expand import hops_to_destination
-from linktrail.operators.redirect_index import RedirectIndex
+from linktrail.operators.redirect_index import RedirectIndex, resolve
 from linktrail.session import work_dir
 
 
@@ -55,3 +55,13 @@ def test_only_what_depends_on_a_change_is_resolved(spark):
     assert index.update(answers, complete=True) == 3
     assert index.changes().where("destination IS NOT NULL").count() == 50
     assert index.update(responses_frame(spark, [("http://1.example/", 200, None, None, 9)])) == 1
+
+
+def test_rounds_leave_out_addresses_without_a_redirect(spark):
+    chain = [(f"http://c{i}.example/", 301, f"http://c{i + 1}.example/", None, None) for i in range(5)]
+    direct = [(f"http://{i}.example/", 200, None, None, None) for i in range(50)] + [("http://c5.example/", 200, None, None, None)]
+    work = work_dir(spark, "t-rounds")
+    index = RedirectIndex(spark, work_dir(spark, "t-none"))
+    found = resolve(responses_frame(spark, chain + direct), index.entries(), 10, work)
+    assert found.where("destination = 'http://c5.example/'").count() == 6 and found.count() == 56
+    assert spark.read.parquet(f"{work}/round=1").count() == 5
