@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from builders import log_frame, post, posts_frame, responses_frame, rows, ts
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from linktrail.operators.probe import ResponseTable
 from linktrail.plans import daily as run
 from linktrail.plans.jobs import run_scheduled_requests, validate_run_days
 from linktrail.session import work_dir
+from linktrail.sources import fs
 from linktrail.sources.store import LinkStore
 
 D1, D2 = "2026-03-02", "2026-03-03"
@@ -136,6 +138,49 @@ def test_replayed_lookup_equals_daily_runs(spark):
     assert rows(replayed) == rows(store.lookup())
 
 
+@pytest.mark.parametrize("refresh", ["rebuild", "merge"])
+def test_catching_up_leaves_every_state_that_single_runs_leave(spark, refresh):
+    days = run.day_range(D1, "2026-03-05")
+    posts = posts_frame(
+        spark,
+        [
+            *POSTS,
+            post(5, D1, "1", [("http://hop1.example/", "x"), ("http://loop.example/", "x"), ("http://late.example/", "x")]),
+            # Nothing is posted on the third day. The fourth has hops of earlier chains, failed ones too.
+            post(6, days[3], "1", [("http://hop2.example/", "x"), ("http://d.example/", "x"), ("http://loop2.example/", "x")]),
+            post(7, days[3], "1", [("http://loop.example/", "x"), ("http://gone.example/", "x"), ("http://hop3.example/", "x")]),
+        ],
+    )
+    answers = [
+        *RESPONSES,
+        *((f"http://hop{i}.example/", 302, f"http://hop{i + 1}.example/", None, None) for i in (1, 2)),
+        ("http://hop3.example/", 200, None, None, 3),
+        ("http://loop.example/", 302, "http://loop2.example/", None, None),
+        ("http://loop2.example/", 302, "http://loop.example/", None, None),
+        ("http://late.example/", 301, "http://future.example/", None, None),
+        ("http://future.example/", 200, None, None, 1),
+    ]
+    transport = ResponseTable(responses_frame(spark, answers))
+    # The log knows one address by a later observation than the runs', and has a row without an address.
+    log = log_frame(spark, [*OLD_LOG, ("http://future.example/", None, 500, None, None, ts("2026-05-01 00:00:00")), (None,) * 6])
+    single, together = (LinkStore(spark, work_dir(spark, f"t-{name}"), lookup_buckets=4) for name in ("single", "together"))
+    for store in (single, together):
+        store.seed(None, log, build_lookup, ts("2026-01-01 00:00:00"))
+    expected = [run.daily_run(single, posts, transport, midnight_after(d), d, refresh=refresh) for d in days]
+    assert run.run_days(together, posts, transport, days, refresh=refresh) == expected
+    assert together.log_batches() == single.log_batches() == [0, 1, 2, 3, 4]
+    assert not together.log_ahead_of_lookup()
+    for number in single.log_batches():
+        assert rows(together.batch(number)) == rows(single.batch(number))
+        old, new = (s.lookup_snapshots.load(number) for s in (single, together))
+        assert (new.committed_at, new.info, set(new.parts)) == (old.committed_at, old.info, set(old.parts))
+        assert rows(together.lookup(new)) == rows(single.lookup(old))
+    for day in days:
+        assert rows(together.links_as_of(midnight_after(day))) == rows(single.links_as_of(midnight_after(day)))
+    # However many days there are, their lookups are one write.
+    assert len([d for d in fs.list_dirs(spark, together.lookup_path) if d.startswith("write=")]) == 2
+
+
 def test_a_series_writes_links_ahead_and_a_lookup_for_each_run(spark):
     store = new_store(spark, "t-series")
     posts, raw = posts_frame(spark, POSTS), posts_frame(spark, [post(9, D1, "1", [("http://raw.example/", "x")])])
