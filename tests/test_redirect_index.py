@@ -9,6 +9,7 @@ from builders import responses_frame, rows
 from linktrail.operators.expand import hops_to_destination
 from linktrail.operators.redirect_index import RedirectIndex, resolve
 from linktrail.session import work_dir
+from linktrail.sources import fs
 
 
 def anew(spark, answers, max_hops=10):
@@ -65,3 +66,13 @@ def test_rounds_leave_out_addresses_without_a_redirect(spark):
     found = resolve(responses_frame(spark, chain + direct), index.entries(), 10, work)
     assert found.where("destination = 'http://c5.example/'").count() == 6 and found.count() == 56
     assert spark.read.parquet(f"{work}/round=1").count() == 5
+
+
+def test_addresses_without_a_redirect_are_written_once(spark):
+    chain = [(f"http://c{i}.example/", 301, f"http://c{i + 1}.example/", None, None) for i in range(5)]
+    direct = [(f"http://{i}.example/", 200, None, None, None) for i in range(50)]
+    work = work_dir(spark, "t-once")
+    found = resolve(responses_frame(spark, chain + direct), RedirectIndex(spark, work_dir(spark, "t-none")).entries(), 10, work)
+    # The chain ends at an address that nobody answered for.
+    assert found.where("destination IS NULL").count() == 5 and found.where("destination = url AND path = array(url)").count() == 50
+    assert {spark.read.parquet(f"{work}/{step}").count() for step in fs.list_dirs(spark, work)} == {5}
